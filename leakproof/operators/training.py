@@ -14,6 +14,7 @@ predicts with its first ``best_iteration`` trees. ``rounds_run`` = min(cap, best
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -217,7 +218,7 @@ def fit_fold(
         fx = matrix(fit.withColumn("label", col(target).cast("double")), ["label"])
         lr = LogisticRegression(
             regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=spec.params.get("maxIter", 1000), tol=1e-9,
+            maxIter=spec.params.get("maxIter", 1000), tol=1e-6,
         )
         model = lr.fit(fx)
         prob = vector_to_array(F.col("probability"))[1]
@@ -256,6 +257,7 @@ def cross_validate(
     rounds: int | None = None,
     seed: int = 42,
     k: int = 5,
+    parallelism: int = 5,
 ) -> CrossValidation:
     """k-fold cross-validation over stored folds (matched to train by row_index).
 
@@ -270,11 +272,17 @@ def cross_validate(
     )
     joined = joined.checkpoint(eager=True)
     te = te.checkpoint(eager=True)
-    fits: list[FoldFit] = []
-    for f in range(k):
+
+
+    def one(f: int) -> FoldFit:
         fit_rows = joined.where(F.col("_fold") != f)
         valid_rows = joined.where(F.col("_fold") == f)
-        fits.append(fit_fold(fit_rows, valid_rows, te, names, target, spec, f, rounds, seed))
+        return fit_fold(fit_rows, valid_rows, te, names, target, spec, f, rounds, seed)
+
+    # Fold fits are independent Spark jobs; submitting them from a few threads lets the
+    # scheduler overlap them, as MLlib's CrossValidator does with its ``parallelism``.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        fits: list[FoldFit] = list(pool.map(one, range(k)))
     train_seconds = time.time() - t0
     t1 = time.time()
     valid_all = fits[0].valid

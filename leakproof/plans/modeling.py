@@ -23,7 +23,7 @@ from leakproof.sources import sinks
 
 # Round cap used by the registered training jobs. The presets' own caps (1,500 to 5,000
 # rounds) stay the library defaults; a job passes ``rounds`` to override.
-JOB_ROUNDS = 20
+JOB_ROUNDS = 10
 
 
 # --- folds ----------------------------------------------------------------------------

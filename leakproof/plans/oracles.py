@@ -1,4 +1,12 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state, over the
-tables registered as views under their names. Tests compare each job with its SQL."""
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
-ORACLE_SQL: dict[str, str] = {}
+Each ``sql/<job>.sql`` file reads the tables registered as views under their own names and
+returns what the job of the same name returns. Tests run both and compare the rows.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

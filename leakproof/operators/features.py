@@ -165,10 +165,20 @@ class FittedPreprocessing:
 
 
 def fit_preprocessing(fit_rows: DataFrame, features: list[str], threshold: int = 20) -> FittedPreprocessing:
-    """Learn kinds, medians, scaling and vocabularies from ``fit_rows`` only."""
+    """Learn kinds, medians, scaling and vocabularies from ``fit_rows`` only.
+
+    One value-count table of the fitting rows (persisted) yields the distinct counts, the
+    category vocabularies, the minimums and, through exact quantiles, the medians; one more
+    pass over the rows gives the mean and population std of the imputed numerics.
+    """
+    from leakproof.operators.profile import value_text as typed_text
+
     dtypes = {c: fit_rows.schema[c].dataType for c in features}
-    counts = value_counts(fit_rows, features).checkpoint(eager=True)
-    distinct = {r["column"]: r["n"] for r in counts.where(F.col("v").isNotNull()).groupBy("column").agg(F.count("*").alias("n")).collect()}
+    counts = value_counts(fit_rows, features).persist()
+    distinct = {
+        r["column"]: r["n"]
+        for r in counts.where(F.col("v").isNotNull()).groupBy("column").agg(F.count("*").alias("n")).collect()
+    }
     numeric, categorical = [], []
     for c in features:
         dt = dtypes[c]
@@ -177,6 +187,18 @@ def fit_preprocessing(fit_rows: DataFrame, features: list[str], threshold: int =
         else:
             categorical.append(c)
     fitted = FittedPreprocessing(numeric=numeric, categorical=categorical, dtypes=dtypes)
+    if categorical:
+        # One entry per category of each categorical feature, as MLlib's StringIndexer keeps.
+        vocab: dict[str, set] = {c: set() for c in categorical}
+        raw: dict[str, set] = {c: set() for c in categorical}
+        rows = counts.where(F.col("column").isin(*categorical)).select("column", typed_text(F.col("v")).alias("r")).collect()
+        for r in rows:
+            text = r["r"]
+            vocab[r["column"]].add(text if text is not None else MISSING_CATEGORY)
+            if text is not None:
+                raw[r["column"]].add(text)
+        fitted.vocab = {c: sorted(v) for c, v in vocab.items()}
+        fitted.raw_vocab = {c: sorted(v) for c, v in raw.items()}
     if numeric:
         x = F.coalesce(F.col("v.l").cast("double"), F.col("v.d"))
         finite = counts.where(F.col("column").isin(*numeric) & F.col("v").isNotNull()).select(
@@ -194,17 +216,7 @@ def fit_preprocessing(fit_rows: DataFrame, features: list[str], threshold: int =
         for i, c in enumerate(numeric):
             fitted.means[c] = row[f"m{i}"] if row[f"m{i}"] is not None else 0.0
             fitted.stds[c] = row[f"s{i}"] if row[f"s{i}"] is not None else 0.0
-    if categorical:
-        texts = F.array(*[F.struct(F.lit(c).alias("column"), fitted.text(c).alias("t"), value_text(col(c), dtypes[c]).alias("r")) for c in categorical])
-        cats = fit_rows.select(F.inline(texts)).groupBy("column", "t", "r").count()
-        vocab: dict[str, set] = {c: set() for c in categorical}
-        raw: dict[str, set] = {c: set() for c in categorical}
-        for r in cats.select("column", "t", "r").collect():
-            vocab[r["column"]].add(r["t"])
-            if r["r"] is not None:
-                raw[r["column"]].add(r["r"])
-        fitted.vocab = {c: sorted(v) for c, v in vocab.items()}
-        fitted.raw_vocab = {c: sorted(v) for c, v in raw.items()}
+    counts.unpersist()
     return fitted
 
 

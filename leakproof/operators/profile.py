@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakproof.functions.columns import (
-    adjusted_skew,
     col,
     finite_or_null,
     is_boolean_type,
-    is_float_type,
     is_numeric_type,
 )
 from leakproof.operators.quantiles import exact_quantiles
@@ -160,52 +158,59 @@ def _kinds_table(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column string, dtype string, _stat_numeric boolean")
 
 
-def moments(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def moments(df: DataFrame, columns: list[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per column over finite values: min, max, mean, std (sample), skew (bias-adjusted),
-    negative_count, infinite_count. Booleans and text get nulls and zero counts."""
+    negative_count, infinite_count. Booleans and text get nulls and zero counts.
+
+    Computed from the value-count table in two exact passes (mean first, then central sums
+    of count * (x - mean)^k), so no wide row-level aggregate is needed and the work is
+    bounded by the number of distinct values.
+    """
     columns = columns or df.columns
+    counts = counts if counts is not None else value_counts(df, columns)
     fields = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    rows = []
-    for i, c in enumerate(columns):
-        dt = fields[c]
-        if not is_stat_numeric(dt):
-            rows.append(
-                F.struct(
-                    F.lit(c).alias("column"),
-                    *[F.lit(None).cast("double").alias(n) for n in ["min", "max", "mean", "std", "skew"]],
-                    F.lit(0).cast("bigint").alias("negative_count"),
-                    F.lit(0).cast("bigint").alias("infinite_count"),
-                )
-            )
-            continue
-        f = finite_or_null(col(c), dt)
-        inf = F.abs(col(c).cast("double")) == F.lit(float("inf"))
-        aggs += [
-            F.min(f).alias(f"mn{i}"),
-            F.max(f).alias(f"mx{i}"),
-            F.avg(f).alias(f"av{i}"),
-            F.stddev_samp(f).alias(f"sd{i}"),
-            F.stddev_pop(f).alias(f"sp{i}"),
-            F.skewness(f).alias(f"sk{i}"),
-            F.count(f).alias(f"n{i}"),
-            F.count_if(f < 0).alias(f"ng{i}"),
-            (F.count_if(inf) if is_float_type(dt) else F.lit(0).cast("bigint")).alias(f"inf{i}"),
-        ]
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"mn{i}").alias("min"),
-                F.col(f"mx{i}").alias("max"),
-                F.col(f"av{i}").alias("mean"),
-                F.col(f"sd{i}").alias("std"),
-                adjusted_skew(F.col(f"sk{i}"), F.col(f"n{i}"), F.col(f"sp{i}")).alias("skew"),
-                F.col(f"ng{i}").cast("bigint").alias("negative_count"),
-                F.col(f"inf{i}").cast("bigint").alias("infinite_count"),
-            )
-        )
-    base = df.agg(*aggs) if aggs else df.sparkSession.range(1)
-    return base.select(F.inline(F.array(*rows)))
+    numeric = [c for c in columns if is_stat_numeric(fields[c])]
+    x = F.coalesce(F.col("v.l").cast("double"), F.col("v.d"))
+    vals = counts.where(F.col("column").isin(*numeric) & F.col("v").isNotNull()).select(
+        "column", x.alias("x"), F.col("count").cast("double").alias("c")
+    )
+    is_inf = F.abs(F.col("x")) == F.lit(float("inf"))
+    fin = vals.where(~is_inf)
+    first = vals.groupBy("column").agg(
+        F.sum(F.when(~is_inf, F.col("c"))).alias("n"),
+        F.min(F.when(~is_inf, F.col("x"))).alias("min"),
+        F.max(F.when(~is_inf, F.col("x"))).alias("max"),
+        F.try_divide(F.sum(F.when(~is_inf, F.col("x") * F.col("c"))), F.sum(F.when(~is_inf, F.col("c")))).alias("mean"),
+        F.coalesce(F.sum(F.when(~is_inf & (F.col("x") < 0), F.col("c"))), F.lit(0)).alias("negative_count"),
+        F.coalesce(F.sum(F.when(is_inf, F.col("c"))), F.lit(0)).alias("infinite_count"),
+    )
+    d = F.col("x") - F.col("mean")
+    central = fin.join(F.broadcast(first.select("column", "mean")), "column").groupBy("column").agg(
+        F.sum(F.col("c") * d * d).alias("m2"), F.sum(F.col("c") * d * d * d).alias("m3")
+    )
+    n = F.col("n")
+    g1 = F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5)
+    skew = (
+        F.when(F.coalesce(n, F.lit(0)) < 3, F.lit(None).cast("double"))
+        .when(F.col("m2") == 0, F.lit(0.0))
+        .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
+    )
+    stats = first.join(central, "column", "left").select(
+        "column",
+        "min",
+        "max",
+        "mean",
+        F.when(n >= 2, F.sqrt(F.col("m2") / (n - 1))).alias("std"),
+        skew.alias("skew"),
+        F.col("negative_count").cast("bigint").alias("negative_count"),
+        F.col("infinite_count").cast("bigint").alias("infinite_count"),
+    )
+    allcols = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return F.broadcast(allcols).join(stats, "column", "left").select(
+        "column", "min", "max", "mean", "std", "skew",
+        F.coalesce(F.col("negative_count"), F.lit(0)).cast("bigint").alias("negative_count"),
+        F.coalesce(F.col("infinite_count"), F.lit(0)).cast("bigint").alias("infinite_count"),
+    )
 
 
 def column_moments(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -287,11 +292,12 @@ def profile_columns(
     """The 27-field profile of every column: one value-count table (checkpointed, reused by
     completeness, quantiles and outliers) and one moments aggregate."""
     columns = columns or df.columns
-    counts = value_counts(df, columns).checkpoint(eager=True)
+    counts = value_counts(df, columns).persist()
     comp = completeness(df, columns, counts)
-    quants = quantiles(df, columns, counts)
+    # One row per column; kept so the outlier fences and the final join share one result.
+    quants = quantiles(df, columns, counts).persist()
     outs = outliers(df, columns, counts, quants)
-    moms = moments(df, columns)
+    moms = moments(df, columns, counts)
     kinds = _kinds_table(df, columns)
     joined = (
         comp.join(F.broadcast(kinds), "column")

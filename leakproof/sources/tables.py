@@ -18,6 +18,20 @@ from leakproof.functions.columns import MISSING_TOKENS, col, quote
 
 ROW_INDEX = "row_index"
 _BOOL_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
+# Text shapes that can parse as a whole number / as a floating-point number. Casts run only
+# on matching text: a failed cast is far more expensive than a pattern test.
+_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
+_FLOAT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$"
+
+
+def as_whole(c: Column) -> Column:
+    """Text as bigint when it is a whole number in range, else null."""
+    return F.when(c.rlike(_WHOLE), c.try_cast("bigint"))
+
+
+def as_float(c: Column) -> Column:
+    """Text as double when it reads as a number, else null."""
+    return F.when(c.rlike(_FLOAT), c.try_cast("double"))
 
 
 def null_tokens(c: Column) -> Column:
@@ -42,8 +56,8 @@ def infer_text_types(df: DataFrame, columns: list[str] | None = None) -> dict[st
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.count_if(v.isNotNull() & ~v.isin(*_BOOL_TEXT)).alias(f"b{i}"),
-            F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"l{i}"),
-            F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"d{i}"),
+            F.count_if(v.isNotNull() & as_whole(v).isNull()).alias(f"l{i}"),
+            F.count_if(v.isNotNull() & as_float(v).isNull()).alias(f"d{i}"),
         ]
     row = df.agg(*aggs).first()
     kinds = {}
@@ -67,7 +81,7 @@ def _text_to(c: Column, kind: str) -> Column:
         return v
     if kind == "boolean":
         return F.when(F.lower(v) == "true", True).when(F.lower(v) == "false", False)
-    return v.try_cast(kind)
+    return as_whole(v) if kind == "bigint" else as_float(v)
 
 
 def clean_table(df: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -114,6 +128,30 @@ def scan_with_row_index(spark: SparkSession, path: str, name: str = ROW_INDEX) -
     )
 
 
+_INFERRED: dict[tuple, dict[str, str]] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """(path, [(file, length, modification time)]) of every data file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(jpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (path, tuple(sorted(out)))
+
+
+def inferred_types(spark: SparkSession, path: str, raw: DataFrame) -> dict[str, str]:
+    """Text column types of a table, inferred once per version of its files."""
+    key = _file_version(spark, path)
+    if key not in _INFERRED:
+        _INFERRED[key] = infer_text_types(raw)
+    return _INFERRED[key]
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -123,9 +161,12 @@ def read_table(
     """Scan a Parquet table, null missing tokens and infer text column types.
 
     With ``with_index`` the result starts with ``row_index``, the file-order position.
+    Inference runs once per version of the table's files (an in-process cache keyed by
+    file names, sizes and modification times), so re-reading an unchanged table costs no job.
     """
-    raw = scan_with_row_index(spark, path) if with_index else spark.read.parquet(path)
-    return clean_table(raw, types)
+    plain = spark.read.parquet(path)
+    raw = scan_with_row_index(spark, path) if with_index else plain
+    return clean_table(raw, types if types is not None else inferred_types(spark, path, plain))
 
 
 def table_path(root: str, name: str) -> str:

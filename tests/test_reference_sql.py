@@ -11,14 +11,36 @@ from leakproof.plans.oracles import ORACLE_SQL
 JOBS = {}
 for module in (audit, modeling, runs):
     for name in ORACLE_SQL:
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", "") == module.__name__:
+            JOBS[name] = fn
 
 
 def test_every_sql_has_a_job():
     assert set(ORACLE_SQL) == set(JOBS)
 
 
+def test_fold_average_matches_reference_formula(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from leakproof.plans import data
+    from leakproof.operators.training import average_fold_predictions
+
+    test = data.load_test(spark, sf001, with_index=True)
+    folds = spark.range(5).select(F.col("id").cast("int").alias("f"))
+    preds = test.crossJoin(folds).select(
+        "row_index", (F.pmod(F.col("id") * 7919 + F.col("f") * 104729, F.lit(1000)) / 999.0).alias("prediction")
+    )
+    got = average_fold_predictions(preds, test.select("row_index", "id"))
+    cols, ref = duckdb_rows(
+        sf001,
+        "WITH t AS (SELECT row_number() OVER () - 1 AS row_index, id FROM survey_test) "
+        "SELECT row_index, id, avg(((id * 7919 + f * 104729) % 1000) / 999.0) AS prediction "
+        "FROM t CROSS JOIN (SELECT range AS f FROM range(5)) GROUP BY ALL",
+    )
+    assert not diff([tuple(r) for r in got.collect()], ref)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, sf001, name):
     cols, ref = duckdb_rows(sf001, ORACLE_SQL[name])

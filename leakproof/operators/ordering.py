@@ -4,8 +4,8 @@ Positions, ranks, exact quantiles, ROC-AUC and fold numbers all need "how much w
 before this row in a total order". A window without ``partitionBy`` would put every row in
 one task. Instead:
 
-1. the input is persisted and counted (its rows are a deterministic function of the data, so
-   a recomputed partition yields the same rows and the result stays exact),
+1. the input is counted (its rows are a deterministic function of the data, so every pass
+   below, and any recomputed partition, sees the same rows and the result stays exact),
 2. bucket boundaries on the sort key are drawn from a bounded sample and become literals,
 3. rows are bucketed by a binary search over those literals (plain comparisons, codegen),
 4. bucket totals are summed per group and accumulated over buckets (a table of
@@ -83,7 +83,7 @@ def prefix_sums(
     """
     bucket_rows = bucket_rows or rows_per_bucket(df)
     key_names = list(group_cols) + list(order_cols)
-    base = df.persist()
+    base = df
     n = base.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / bucket_rows))) if n else 1
     keys = [col(c) for c in key_names]

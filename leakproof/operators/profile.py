@@ -289,13 +289,12 @@ PROFILE_COLUMNS = [
 def profile_columns(
     df: DataFrame, columns: list[str] | None = None, categorical_max: int = 50, id_rate: float = 0.98
 ) -> DataFrame:
-    """The 27-field profile of every column: one value-count table (checkpointed, reused by
+    """The 27-field profile of every column: one value-count table (one shuffle, reused by
     completeness, quantiles and outliers) and one moments aggregate."""
     columns = columns or df.columns
-    counts = value_counts(df, columns).persist()
+    counts = value_counts(df, columns)
     comp = completeness(df, columns, counts)
-    # One row per column; kept so the outlier fences and the final join share one result.
-    quants = quantiles(df, columns, counts).persist()
+    quants = quantiles(df, columns, counts)
     outs = outliers(df, columns, counts, quants)
     moms = moments(df, columns, counts)
     kinds = _kinds_table(df, columns)

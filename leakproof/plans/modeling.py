@@ -52,7 +52,7 @@ def make_folds(spark: SparkSession, root: str, out_path: str | None = None, k: i
     if not all(row["passed"] for row in check.collect()):
         raise ValueError("fold table failed validation")
     sinks.write_table(fold_ops.fold_balance(stored), f"{out_path.rstrip('/')}/fold_balance")
-    return stored.select("row_index", "id", "target", "fold")
+    return stored.select("row_index", "id", "fold", "target").orderBy("row_index")
 
 
 def fold_balance(spark: SparkSession, root: str) -> DataFrame:

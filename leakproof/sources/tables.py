@@ -152,18 +152,44 @@ def inferred_types(spark: SparkSession, path: str, raw: DataFrame) -> dict[str,
     return _INFERRED[key]
 
 
+def csv_scan_with_row_index(spark: SparkSession, path: str, name: str = ROW_INDEX) -> DataFrame:
+    """Header CSV scan (every column as text) with the dense zero-based file-order position.
+
+    Rows keep their order inside a file split, so (file, split start, increasing id) orders
+    the rows as written; the position comes from the bucketed prefix sums, not one task.
+    """
+    from leakproof.operators.ordering import positions
+
+    scan = spark.read.option("header", True).csv(path)
+    cols = [col(c) for c in scan.columns]
+    tagged = scan.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        *cols,
+    )
+    return positions(tagged, ["_file", "_block", "_seq"], out=name).select(name, *[col(c) for c in scan.columns])
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     with_index: bool = False,
     types: Mapping[str, str] | None = None,
+    fmt: str | None = None,
 ) -> DataFrame:
-    """Scan a Parquet table, null missing tokens and infer text column types.
+    """Scan a Parquet (default) or header CSV table, null missing tokens and infer text
+    column types.
 
     With ``with_index`` the result starts with ``row_index``, the file-order position.
     Inference runs once per version of the table's files (an in-process cache keyed by
     file names, sizes and modification times), so re-reading an unchanged table costs no job.
     """
+    fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
+    if fmt == "csv":
+        plain = spark.read.option("header", True).csv(path)
+        raw = csv_scan_with_row_index(spark, path) if with_index else plain
+        return clean_table(raw, types if types is not None else inferred_types(spark, path, plain))
     plain = spark.read.parquet(path)
     raw = scan_with_row_index(spark, path) if with_index else plain
     return clean_table(raw, types if types is not None else inferred_types(spark, path, plain))

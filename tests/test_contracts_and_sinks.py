@@ -110,3 +110,17 @@ def test_submission_written_under_fresh_name(spark):
     first, _ = sinks.write_submission(df, base, order_col="row_index")
     second, back = sinks.write_submission(df, base, order_col="row_index")
     assert first == base and second != base and back.count() == 2
+
+
+def test_csv_tables_read_like_the_csv_reader(spark):
+    from leakproof.sources.tables import read_table
+
+    # Made-up CSV content for the test: a numeric column with missing tokens, a text column.
+    folder = scratch_path(spark, "test-csv")
+    rows = [(str(i), "NA" if i % 4 == 0 else f"{i}.5", "x" if i % 2 else "") for i in range(40)]
+    spark.createDataFrame(rows, "id string, v string, t string").repartition(1).write.option("header", True).csv(folder)
+    df = read_table(spark, folder, with_index=True, fmt="csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "bigint", "double", "string"]
+    got = df.orderBy("row_index").collect()
+    assert [r["id"] for r in got] == list(range(40)) and [r["row_index"] for r in got] == list(range(40))
+    assert got[0]["v"] is None and got[1]["v"] == 1.5 and got[0]["t"] is None

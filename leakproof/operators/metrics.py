@@ -39,11 +39,15 @@ def probability_checks(preds: DataFrame, group: str, expected_rows: Column | int
     return res.withColumn("valid", ok)
 
 
-def auc_by(preds: DataFrame, group_cols: list[str], score: str = "prediction", label: str = "target") -> DataFrame:
-    """Exact AUC per group; null when a class is absent. Scores must be valid numbers."""
-    counts = preds.groupBy(*[col(g) for g in group_cols], col(score).alias("_s")).agg(
+def score_counts(preds: DataFrame, group_cols: list[str], score: str = "prediction", label: str = "target") -> DataFrame:
+    """(group..., _s, _pos, _neg): positives and negatives per distinct score within a group."""
+    return preds.groupBy(*[col(g) for g in group_cols], col(score).alias("_s")).agg(
         F.count_if(col(label) == 1).alias("_pos"), F.count_if(col(label) == 0).alias("_neg")
     )
+
+
+def auc_from_counts(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Exact AUC per group from score counts; null when a class is absent."""
     ranked = prefix_sums(counts, group_cols, ["_s"], {"_neg_below": "_neg"})
     return ranked.groupBy(*[col(g) for g in group_cols]).agg(
         F.try_divide(
@@ -53,6 +57,11 @@ def auc_by(preds: DataFrame, group_cols: list[str], score: str = "prediction", l
     )
 
 
+def auc_by(preds: DataFrame, group_cols: list[str], score: str = "prediction", label: str = "target") -> DataFrame:
+    """Exact AUC per group; null when a class is absent. Scores must be valid numbers."""
+    return auc_from_counts(score_counts(preds, group_cols, score, label), group_cols)
+
+
 def roc_auc(oof: DataFrame, run_col: str = "experiment_id") -> DataFrame:
     """Per run: rows, valid (every prediction finite in [0, 1]) and exact AUC (null if invalid)."""
     checks = probability_checks(oof, run_col).select(run_col, "rows", "valid")
@@ -63,13 +72,18 @@ def roc_auc(oof: DataFrame, run_col: str = "experiment_id") -> DataFrame:
 
 def cv_scores(oof: DataFrame, run_col: str = "experiment_id", k: int = 5) -> DataFrame:
     """Per run: fold_0_auc..fold_{k-1}_auc, mean_fold_auc, std_fold_auc (population),
-    full_oof_auc. A run with any invalid prediction gets nulls everywhere."""
-    bad = oof.where(invalid_probability(F.col("prediction"))).select(run_col).distinct()
-    good = oof.join(bad, run_col, "left_anti")
-    scoped = good.select(run_col, F.col("fold").cast("int").alias("_scope"), "prediction", "target").unionByName(
-        good.select(run_col, F.lit(-1).alias("_scope"), "prediction", "target")
+    full_oof_auc. A run with any invalid prediction gets nulls everywhere.
+
+    The rows are read once into (run, fold, score) counts; the pooled counts are summed from
+    those, and a run with an invalid score key is dropped from the counts.
+    """
+    per_fold = score_counts(oof.withColumn("_scope", F.col("fold").cast("int")), [run_col, "_scope"])
+    bad = per_fold.where(invalid_probability(F.col("_s"))).select(run_col).distinct()
+    good = per_fold.join(bad, run_col, "left_anti")
+    pooled = good.groupBy(run_col, "_s").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")).select(
+        run_col, F.lit(-1).alias("_scope"), "_s", "_pos", "_neg"
     )
-    aucs = auc_by(scoped, [run_col, "_scope"])
+    aucs = auc_from_counts(good.unionByName(pooled), [run_col, "_scope"])
     wide = aucs.groupBy(run_col).agg(
         *[F.max(F.when(F.col("_scope") == f, F.col("auc"))).alias(f"fold_{f}_auc") for f in range(k)],
         F.max(F.when(F.col("_scope") == -1, F.col("auc"))).alias("full_oof_auc"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from leakproof.functions.columns import col
 from leakproof.operators.features import FittedPreprocessing, build_features, fit_preprocessing
 from leakproof.operators.metrics import auc_by
+from leakproof.session import materialize
 
 
 @dataclass(frozen=True)
@@ -236,7 +237,7 @@ def fit_fold(
     fx = trees_matrix(fit.withColumn("label", col(target).cast("double")), ["label"])
     gbt = GBTClassifier(maxIter=cap, maxBins=max(32, arity), seed=seed, **spec.params)
     model = gbt.fit(fx)
-    vm = _margins(model, trees_matrix(valid, keep_v), keep_v).checkpoint(eager=True)
+    vm = materialize(_margins(model, trees_matrix(valid, keep_v), keep_v), "margins")
     best, run, best_auc = _stopping(vm, len(model.trees), spec.patience, cap)
     v = vm.select("row_index", _prob_at(best).alias("prediction"))
     t = _margins(model, trees_matrix(test, ["row_index"]), ["row_index"]).select(
@@ -265,13 +266,14 @@ def cross_validate(
     """
     spec = preset(model)
     t0 = time.time()
-    tr, names = build_features(train, features, feature_version, keep=["row_index", id_column, target])
+    # Join the stored fold onto the plain rows first and derive the feature version on top:
+    # a join above dozens of derived indicator columns makes constraint inference explode.
+    base = train.join(folds.select("row_index", F.col("fold").cast("int").alias("_fold")), "row_index")
+    base = materialize(base, "cv-rows")
+    joined, names = build_features(base, features, feature_version, keep=["row_index", id_column, target, "_fold"])
+    joined = materialize(joined.withColumn("target", col(target).cast("tinyint")), "cv-features")
     te, _ = build_features(test, features, feature_version, keep=["row_index", id_column])
-    joined = tr.join(folds.select("row_index", F.col("fold").cast("int").alias("_fold")), "row_index").withColumn(
-        "target", col(target).cast("tinyint")
-    )
-    joined = joined.checkpoint(eager=True)
-    te = te.checkpoint(eager=True)
+    te = materialize(te, "cv-test")
 
 
     def one(f: int) -> FoldFit:
@@ -288,15 +290,15 @@ def cross_validate(
     valid_all = fits[0].valid
     for ff in fits[1:]:
         valid_all = valid_all.unionByName(ff.valid)
-    oof = (
+    oof = materialize(
         joined.select("row_index", col(id_column).alias("id"), F.col("_fold").cast("tinyint").alias("fold"), "target")
-        .join(valid_all, "row_index")
-        .checkpoint(eager=True)
+        .join(valid_all, "row_index"),
+        "oof",
     )
     test_all = fits[0].test.withColumn("_k", F.lit(0))
     for i, ff in enumerate(fits[1:], start=1):
         test_all = test_all.unionByName(ff.test.withColumn("_k", F.lit(i)))
-    test_pred = average_fold_predictions(test_all, te.select("row_index", col(id_column).alias("id"))).checkpoint(eager=True)
+    test_pred = materialize(average_fold_predictions(test_all, te.select("row_index", col(id_column).alias("id"))), "test-predictions")
     inference_seconds = time.time() - t1
     scores = auc_by(
         oof.select(F.col("fold").cast("int").alias("_scope"), "prediction", "target").unionByName(

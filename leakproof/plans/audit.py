@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leakproof.operators import contracts, drift, duplicates, labels, missing, profile
 from leakproof.plans import data
-from leakproof.session import scratch_path
+from leakproof.session import materialize, scratch_path
 from leakproof.sources.sinks import write_table
 
 
@@ -210,10 +210,10 @@ def run_audit(bundle, out_dir: str) -> DataFrame:
     out = out_dir.rstrip("/")
     write_table(profile.profile_columns(tr_plain), f"{out}/column_profile")
     rates = write_table(missing.missing_rates(tr_plain, te_plain, feats, r.target), f"{out}/missing_summary")
-    pcounts = missing.pattern_counts(tr_plain, feats).checkpoint(eager=True)
+    pcounts = materialize(missing.pattern_counts(tr_plain, feats), "pattern-counts")
     write_table(missing.missing_patterns(tr_plain, feats, counts=pcounts), f"{out}/missing_patterns")
     write_table(missing.co_missing_pairs(tr_plain, feats, counts=pcounts), f"{out}/missing_pairs")
-    groups = duplicates.feature_groups(tr_plain, feats, r.target).checkpoint(eager=True)
+    groups = materialize(duplicates.feature_groups(tr_plain, feats, r.target), "feature-groups")
     dup = (
         duplicates.exact_duplicates(tr_plain, tr_plain.columns)
         .crossJoin(duplicates.feature_duplicates(tr_plain, feats, r.target, groups))

@@ -11,7 +11,7 @@ from leakproof.operators import ledger as led
 from leakproof.operators import metrics, submission
 from leakproof.operators.contracts import check_id_alignment
 from leakproof.plans import data
-from leakproof.session import scratch_path
+from leakproof.session import materialize, scratch_path
 from leakproof.sources import sinks
 
 
@@ -150,7 +150,7 @@ def generate_reports(spark: SparkSession, root: str, out_dir: str | None = None)
     summary row of the ledger's state."""
     ledger = _ledger(spark, root)
     out = (out_dir or scratch_path(spark, "reports")).rstrip("/")
-    runs = led.latest_runs(ledger).checkpoint(eager=True)
+    runs = materialize(led.latest_runs(ledger), "latest-runs")
     sinks.write_table(led.leaderboard(runs), f"{out}/leaderboard")
     sinks.write_table(oof_correlation_of(ledger, _oof(spark, root)), f"{out}/oof_correlation")
     sinks.write_table(led.failure_triage(ledger), f"{out}/failure_triage")

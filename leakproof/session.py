@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -56,3 +56,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/leakproof-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage of ``df``: write it as Parquet to a fresh folder under the shared
+    checkpoint folder and read it back. Survives executor loss like a reliable checkpoint and
+    runs through the ordinary SQL writer."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

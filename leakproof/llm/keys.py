@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 NO_ID = -(2**63)
 
 
-def documents_by_id(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text)`` with one row per id; other columns are left out.
+def documents_by_id(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` with one row per id; ``carry`` keeps the other columns too.
 
-    Rows without an id form one document, under NO_ID. Where rows share an id, the greatest of
-    their texts counts. The ids alone are read to find out whether that is needed at all.
+    Rows without an id form one document, under NO_ID. Where rows share an id, the one with the
+    greatest text counts. The ids alone are read to find out whether that is needed at all.
     """
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if carry and c not in ("doc_id", "text")]
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", *others)
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    return docs.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return docs.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("_row")).select("doc_id", "_row.*")
 
 
 def original_id(column: str = "doc_id") -> Column:

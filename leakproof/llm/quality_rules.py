@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakproof.llm.columns import SPACES, let
+
 _SPACE = r"[\x20\x09-\x0D]+"
-_SPACES = " \t\n\x0b\x0c\r"
 _WORD_BYTE = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "[#*$%&|<>]"
 
@@ -33,11 +34,6 @@ POLICIES = {
 }
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a 3-word window found twice or more in the list.
 
@@ -62,7 +58,7 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(until_next, F.lit(0).cast("long"), lambda total, x: total + x)
 
     windows = F.when(n > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.coalesce(_let(_let(F.sort_array(windows), repeated), covered), F.lit(0))
+    return F.coalesce(let(let(F.sort_array(windows), repeated), covered), F.lit(0))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:
@@ -72,9 +68,9 @@ def rule_ledger(docs: DataFrame, text: str = "text", out: str = "quality") -> Da
     like an empty one. Every row is judged alone; a column that is called ``out`` is replaced.
     """
     text_ = F.coalesce(F.col(text), F.lit(""))
-    words = F.array_remove(F.split(F.btrim(text_, F.lit(_SPACES)), _SPACE), "")
+    words = F.array_remove(F.split(F.btrim(text_, F.lit(SPACES)), _SPACE), "")
     lines = F.filter(F.split(text_, "\n"), lambda line: line.rlike(_WORD_BYTE))
-    counts = _let(
+    counts = let(
         F.struct(words.alias("words"), lines.alias("lines")),
         lambda x: F.struct(
             F.size(x["words"]).cast("long").alias("n_words"),
@@ -87,7 +83,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", out: str = "quality") -> Da
     )
     failures = lambda q: [F.when(rule(q), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())]
     ledger = lambda q: q.withField("failures", sum(failures(q), F.lit(0)).cast("long"))
-    return docs.withColumn(out, _let(counts, ledger))
+    return docs.withColumn(out, let(counts, ledger))
 
 
 def mask(rules: tuple[str, ...]) -> int:

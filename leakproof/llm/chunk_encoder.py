@@ -12,12 +12,13 @@ The table of known chunks lives in the Python worker and is started anew when it
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
 import pyarrow as pa
 
-from leakproof.llm.text_arrays import byte_spans, words
+from leakproof.llm.text_arrays import byte_spans, lower_ascii, words
 
 _SLOTS = 1 << 21
 _FULL = 3_000_000
@@ -56,6 +57,8 @@ class ChunkEncoder:
         self.special = [t.content.encode() for t in added.values()]
         self.mark = next(((i, t.content) for i, t in added.items() if t.special and not t.lstrip and not t.rstrip), None)
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        # Where the tokenizer lower-cases anyway, chunks that differ in case have the same ids.
+        self.same_case = '"Lowercase"' in json.dumps(json.loads(tokenizer_json).get("normalizer"))
         self.joins = np.zeros(1 << 25, np.uint8)  # 0 not tried yet, 1 exact, 2 to be repaired
         self._forget()
 
@@ -103,7 +106,7 @@ class ChunkEncoder:
 
     def _entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The table's entry for each chunk; new chunks are encoded."""
-        names = byte_spans(data)(starts, ends)
+        names = byte_spans(lower_ascii(data) if self.same_case else data)(starts, ends)
         slot = (names & np.uint64(_SLOTS - 1)).astype(np.int64)
         entries = self.entry[slot]
         new = np.flatnonzero(self.keys[slot] != names)

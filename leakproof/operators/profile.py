@@ -184,6 +184,8 @@ def moments(df: DataFrame, columns: list[str] | None = None, counts: DataFrame |
         F.coalesce(F.sum(F.when(~is_inf & (F.col("x") < 0), F.col("c"))), F.lit(0)).alias("negative_count"),
         F.coalesce(F.sum(F.when(is_inf, F.col("c"))), F.lit(0)).alias("infinite_count"),
     )
+    # The mean of equal values can be off in the last digit; then their spread would not be zero.
+    first = first.withColumn("mean", F.when(F.col("min") == F.col("max"), F.col("min")).otherwise(F.col("mean")))
     d = F.col("x") - F.col("mean")
     central = fin.join(F.broadcast(first.select("column", "mean")), "column").groupBy("column").agg(
         F.sum(F.col("c") * d * d).alias("m2"), F.sum(F.col("c") * d * d * d).alias("m3")

@@ -149,7 +149,11 @@ class CrossValidation:
 
 
 def _stopping(margins_valid: DataFrame, trees: int, patience: int, cap: int) -> tuple[int, int, float | None]:
-    """Best one-based round by validation AUC (earliest on ties), rounds run and its AUC."""
+    """Best one-based round by validation AUC (earliest on ties), rounds run and its AUC.
+
+    Rounds are looked at in order and end once ``patience`` of them brought no gain, so a later
+    and higher AUC doesn't count.
+    """
     long = margins_valid.select(
         "target", F.posexplode(F.col("_margins")).alias("_round", "_m")
     )
@@ -160,7 +164,9 @@ def _stopping(margins_valid: DataFrame, trees: int, patience: int, cap: int) ->
         a = by_round.get(k)
         if a is not None and (best_auc is None or a > best_auc):
             best, best_auc = k, a
-    return best, min(cap, best + patience), best_auc
+        elif k - best >= patience:
+            return best, k, best_auc
+    return best, min(cap, trees), best_auc
 
 
 def _margins(model, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -312,9 +318,11 @@ def cross_validate(
         spark = train.sparkSession
         rows = []
         for ff in fits:
-            vec = ff.model.featureImportances
+            # Trees after the best round take no part in the predictions.
+            used = [tree.featureImportances.toArray() for tree in ff.model.trees[: ff.best_iteration]]
+            total = sum(used)
             for i, name in enumerate(ff.feature_names):
-                val = float(vec[i])
+                val = float(total[i] / total.sum()) if total.sum() else 0.0
                 if val > 0:
                     rows.append((name, val, ff.fold))
         importances = spark.createDataFrame(rows, "feature string, importance double, fold int")

@@ -20,10 +20,7 @@ from leakproof.operators.profile import is_stat_numeric
 from leakproof.plans import data
 from leakproof.session import scratch_path
 from leakproof.sources import sinks
-
-# Round cap used by the registered training jobs. The presets' own caps (1,500 to 5,000
-# rounds) stay the library defaults; a job passes ``rounds`` to override.
-JOB_ROUNDS = 10
+from leakproof.sources.tables import table_path
 
 
 # --- folds ----------------------------------------------------------------------------
@@ -39,6 +36,13 @@ def stratified_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
     return fold_ops.stratified_folds(tr, r.id, r.target, k, seed, shuffle)
 
 
+def _check_folds(folds: DataFrame, train: DataFrame, k: int = 5) -> None:
+    """Raise unless every train row has one fold from 0 to k - 1 and every fold both classes."""
+    failed = [row for row in fold_ops.check_folds(folds, train.agg(F.count("*").alias("n")), k).collect() if not row["passed"]]
+    if failed:
+        raise ValueError(f"fold table failed validation: {failed}")
+
+
 def make_folds(spark: SparkSession, root: str, out_path: str | None = None, k: int = 5, seed: int = 42) -> DataFrame:
     """Assign folds, persist them once (an existing different table is an error), validate
     each row once / folds 0..k-1 / both classes per fold, and write the per-fold balance."""
@@ -46,11 +50,8 @@ def make_folds(spark: SparkSession, root: str, out_path: str | None = None, k: i
     r = data.roles(spark, root)
     tr = data.load_train(spark, root, with_index=True)
     folds = fold_ops.stratified_folds(tr, r.id, r.target, k, seed).select("row_index", "id", "fold", "target")
+    _check_folds(folds, tr, k)
     stored = sinks.persist_folds(folds, f"{out_path.rstrip('/')}/folds")
-    n = tr.agg(F.count("*").alias("n"))
-    check = fold_ops.check_folds(stored, n, k)
-    if not all(row["passed"] for row in check.collect()):
-        raise ValueError("fold table failed validation")
     sinks.write_table(fold_ops.fold_balance(stored), f"{out_path.rstrip('/')}/fold_balance")
     return stored.select("row_index", "id", "fold", "target").orderBy("row_index")
 
@@ -183,11 +184,12 @@ def assemble_features(spark: SparkSession, root: str, fold: int = 0) -> DataFram
 # --- training -----------------------------------------------------------------------------
 
 
-def _cv(spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = JOB_ROUNDS, check: bool = True):
+def _cv(spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None, check: bool = True):
     r, tr, te = _sides(spark, root)
     folds = _stored_folds(spark, root)
     if check:
         fold_ops.assert_folds_match(tr, folds, r.id, r.target)
+        _check_folds(folds, tr)
     return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds)
 
 
@@ -213,7 +215,7 @@ def gbt_ordinal(spark: SparkSession, root: str) -> DataFrame:
     return _cv(spark, root, "xgboost").oof.orderBy("row_index")
 
 
-def early_stopping(spark: SparkSession, root: str, model: str = "xgboost", rounds: int = JOB_ROUNDS) -> DataFrame:
+def early_stopping(spark: SparkSession, root: str, model: str = "xgboost", rounds: int | None = None) -> DataFrame:
     cv = _cv(spark, root, model, rounds=rounds)
     rows = [(f.fold, f.best_iteration, f.rounds_run, f.best_auc) for f in cv.folds]
     return spark.createDataFrame(rows, "fold int, best_iteration int, rounds_run int, best_auc double").select(
@@ -279,7 +281,7 @@ def run_experiment(
     model: str,
     version: str,
     seed: int = 42,
-    rounds: int | None = JOB_ROUNDS,
+    rounds: int | None = None,
     known_ledger: DataFrame | None = None,
 ) -> tuple[DataFrame, dict]:
     """Cross-validate one plan, write its artifacts under ``out_dir`` and append one ledger row
@@ -291,7 +293,7 @@ def run_experiment(
     ledger_path = f"{out}/ledger"
     base_id = f"{plan_id}_{model}_{version}_seed{seed}"
     existing = sinks.read_ledger(spark, ledger_path)
-    run_id = sinks.unique_run_id(spark, base_id, [existing, known_ledger])
+    run_id = sinks.unique_run_id(spark, base_id, [existing, known_ledger], f"{out}/runs")
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     values = {
         "planned_experiment_id": plan_id, "timestamp": stamp, "model": model, "feature_version": version,
@@ -336,28 +338,35 @@ def run_experiment(
         values.update(
             experiment_id=f"{base_id}__{status}_{sinks.timestamp_suffix()}",
             status=status,
-            error=("".join(traceback.format_exception(exc)))[:2000],
+            error=f"{type(exc).__name__}: {exc}\n{''.join(traceback.format_tb(exc.__traceback__))}"[:2000],
         )
     sinks.append_run(spark, ledger_path, _ledger_row(spark, values), known=known_ledger)
     return oof, values
 
 
+def _known_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    """The study's ledger so far; a new study has none."""
+    path = table_path(root, data.LEDGER)
+    return spark.read.parquet(path) if sinks.path_exists(spark, path) else None
+
+
 def cross_validate_experiment(
     spark: SparkSession, root: str, model: str = "logistic", version: str = "raw_v1", out_dir: str | None = None
 ) -> DataFrame:
     """One plan end to end; returns its out-of-fold rows as written."""
     out_dir = out_dir or scratch_path(spark, "experiment")
-    known = data.raw(spark, root, data.LEDGER)
-    oof, values = run_experiment(spark, root, out_dir, "E001", model, version, known_ledger=known)
+    known = _known_ledger(spark, root)
+    plan_id = next((p for p, m, v in PLANS if (m, v) == (model, version)), f"{model}_{version}")
+    oof, values = run_experiment(spark, root, out_dir, plan_id, model, version, known_ledger=known)
     if oof is None:
         raise RuntimeError(f"experiment failed: {values.get('error')}")
     return oof.select("row_index", "id", "fold", "target", "prediction").orderBy("row_index")
 
 
-def run_all_baselines(spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = JOB_ROUNDS) -> DataFrame:
+def run_all_baselines(spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = None) -> DataFrame:
     """Every plan on the shared stored folds, one ledger row each, continuing past failures."""
     out_dir = out_dir or scratch_path(spark, "baselines")
-    known = data.raw(spark, root, data.LEDGER)
+    known = _known_ledger(spark, root)
     rows = []
     for plan_id, model, version in PLANS:
         _, values = run_experiment(spark, root, out_dir, plan_id, model, version, rounds=rounds, known_ledger=known)

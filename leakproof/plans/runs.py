@@ -231,8 +231,7 @@ def write_submission(spark: SparkSession, root: str, experiment_id: str | None =
     experiment_id = experiment_id or best_completed_run(_ledger(spark, root))
     filled = _fill_ordered(spark, root, experiment_id)
     path = path or f"{scratch_path(spark, 'submission')}/submission_{experiment_id}.csv"
-    target, _ = sinks.write_submission(filled, path, order_col="row_index")
-    back = spark.read.option("header", True).schema(filled.drop("row_index").schema).csv(target)
+    _, back = sinks.write_submission(filled, path, order_col="row_index")
     return back
 
 
@@ -269,12 +268,12 @@ def make_submission(spark: SparkSession, root: str, out_dir: str | None = None)
         raise ValueError("template ids do not match test ids in order")
     out = (out_dir or scratch_path(spark, "submission")).rstrip("/")
     filled = _fill_ordered(spark, root, run)
-    target, _ = sinks.write_submission(filled, f"{out}/submission_{run}.csv", order_col="row_index")
+    target, back = sinks.write_submission(filled, f"{out}/submission_{run}.csv", order_col="row_index")
     meta = submission.submission_metadata(filled.drop("row_index"), ledger, run, r.target).withColumn(
         "submission_file", F.lit(target)
     )
     sinks.write_table(meta, f"{out}/submission_{run}_metadata")
-    return spark.read.option("header", True).schema(filled.drop("row_index").schema).csv(target)
+    return back
 
 
 def ledger_scores(ledger: DataFrame) -> DataFrame:

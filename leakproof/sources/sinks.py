@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leakproof.sources.tables import CSV_OPTIONS
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -29,8 +32,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to overwrite {path}")
-    df.write.mode("errorifexists").format(fmt).save(path)
-    back = spark.read.format(fmt).schema(df.schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    back = spark.read.format(fmt).options(**options).schema(df.schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
     if not same_rows(df, back):
         raise IOError(f"read-back of {path} differs from what was written")
     return back
@@ -85,8 +89,11 @@ def append_run(spark: SparkSession, ledger_path: str, row: DataFrame, known: Dat
     return merged
 
 
-def unique_run_id(spark: SparkSession, base_id: str, taken: list[DataFrame]) -> str:
-    """``base_id`` if no ledger holds it, else ``base_id`` with a timestamp suffix."""
+def unique_run_id(spark: SparkSession, base_id: str, taken: list[DataFrame], runs: str | None = None) -> str:
+    """``base_id`` if no ledger holds it and the folder ``runs`` has no artifacts under it (a run
+    that stopped early leaves some), else ``base_id`` with a timestamp suffix."""
+    if runs is not None and path_exists(spark, f"{runs}/{base_id}"):
+        return fresh_path(spark, f"{runs}/{base_id}").rpartition("/")[2]
     probe = spark.createDataFrame([(base_id,)], "experiment_id string")
     for t in taken:
         if t is not None and not probe.join(t.select("experiment_id"), "experiment_id", "left_semi").isEmpty():
@@ -94,6 +101,14 @@ def unique_run_id(spark: SparkSession, base_id: str, taken: list[DataFrame]) ->
     return base_id
 
 
+def read_in_order(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV folder's rows in the order of its part files and of the lines in each."""
+    scan = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")]
+    tagged = scan.select("*", *place, F.monotonically_increasing_id().alias("_line"))
+    return tagged.orderBy("_file", "_block", "_line").drop("_file", "_block", "_line")
+
+
 def write_submission(df: DataFrame, path: str, order_col: str | None = None) -> tuple[str, DataFrame]:
     """Write a submission as CSV (part files in row order) under a fresh name; read it back with the same
     schema and compare. ``order_col`` gives the row order and is not written. Returns the path
@@ -101,8 +116,8 @@ def write_submission(df: DataFrame, path: str, order_col: str | None = None) ->
     spark = df.sparkSession
     target = fresh_path(spark, path)
     body = df.orderBy(order_col).drop(order_col) if order_col else df
-    body.write.mode("errorifexists").option("header", True).csv(target)
-    back = spark.read.option("header", True).schema(body.schema).csv(target)
+    body.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    back = read_in_order(spark, target, body.schema)
     if not same_rows(body, back):
         raise IOError(f"read-back of {target} differs from what was written")
     return target, back

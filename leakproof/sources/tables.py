@@ -128,6 +128,15 @@ def scan_with_row_index(spark: SparkSession, path: str, name: str = ROW_INDEX) -
     )
 
 
+#: Quotes inside quoted text are doubled, text may hold line breaks, and its outer spaces count.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _INFERRED: dict[tuple, dict[str, str]] = {}
 
 
@@ -160,7 +169,7 @@ def csv_scan_with_row_index(spark: SparkSession, path: str, name: str = ROW_INDE
     """
     from leakproof.operators.ordering import positions
 
-    scan = spark.read.option("header", True).csv(path)
+    scan = spark.read.options(**CSV_OPTIONS).csv(path)
     cols = [col(c) for c in scan.columns]
     tagged = scan.select(
         F.col("_metadata.file_path").alias("_file"),
@@ -187,7 +196,7 @@ def read_table(
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        plain = spark.read.option("header", True).csv(path)
+        plain = spark.read.options(**CSV_OPTIONS).csv(path)
         raw = csv_scan_with_row_index(spark, path) if with_index else plain
         return clean_table(raw, types if types is not None else inferred_types(spark, path, plain))
     plain = spark.read.parquet(path)

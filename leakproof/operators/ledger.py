@@ -134,16 +134,13 @@ def failure_triage(ledger: DataFrame, keep: int = 20) -> DataFrame:
     hist = failed.join(plans, "planned_experiment_id", "left_semi").withColumn("triage", F.lit("historical"))
     unres = failed.join(plans, "planned_experiment_id", "left_anti").withColumn("triage", F.lit("unresolved"))
     both = hist.unionByName(unres)
+    # The rank stands alone under its filter, so that each task keeps ``keep`` rows before the shuffle.
     w = Window.partitionBy("triage").orderBy(F.desc("timestamp"), F.desc("experiment_id"))
-    totals = Window.partitionBy("triage")
+    newest = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= keep)
+    totals = both.groupBy("triage").agg(F.count("*").alias("class_total"))
     return (
-        both.select(
-            "experiment_id", "planned_experiment_id", "status", "timestamp", "triage",
-            F.row_number().over(w).alias("_rn"),
-            F.count("*").over(totals).alias("class_total"),
-        )
-        .where(F.col("_rn") <= keep)
-        .drop("_rn")
+        newest.join(totals, "triage")
+        .select("experiment_id", "planned_experiment_id", "status", "timestamp", "triage", "class_total")
         .orderBy("triage", F.desc("timestamp"), F.desc("experiment_id"))
     )
 

@@ -7,7 +7,7 @@ one task. Instead:
 1. the input is counted (its rows are a deterministic function of the data, so every pass
    below, and any recomputed partition, sees the same rows and the result stays exact),
 2. bucket boundaries on the sort key are drawn from a bounded sample and become literals,
-3. rows are bucketed by a binary search over those literals (plain comparisons, codegen),
+3. rows are bucketed by a binary search over those literals,
 4. bucket totals are summed per group and accumulated over buckets (a table of
    groups x buckets rows),
 5. a window partitioned by (group, bucket) adds the in-bucket running sum to the bucket's
@@ -30,7 +30,6 @@ from pyspark.sql.window import Window
 from leakproof.functions.columns import col
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 20
 _CONF_KEY = "spark.leakproof.rowsPerBucket"
 
@@ -44,25 +43,20 @@ def rows_per_bucket(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_ROWS_PER_BUCKET
 
 
-def _ge(keys: list[Column], values: tuple) -> Column:
-    """Lexicographic ``keys >= values`` as plain comparisons."""
-    k, v = keys[-1], values[-1]
-    expr = k >= F.lit(v)
-    for k, v in zip(reversed(keys[:-1]), reversed(values[:-1])):
-        expr = (k > F.lit(v)) | ((k == F.lit(v)) & expr)
-    return expr
+def _bucket_expr(df: DataFrame, names: list[str], bounds: list[tuple]) -> Column:
+    """Number of boundaries <= key, by binary search over a sorted array of boundaries.
 
+    The expression stays small however many boundaries there are.
+    """
+    types = [df.schema[n].dataType for n in names]
+    key = F.struct(*[col(n).alias(f"k{i}") for i, n in enumerate(names)])
+    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))]) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
 
-def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
-    """Number of boundaries <= key, by binary search over sorted literal boundaries."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_ge(keys, bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+    def step(found: Column, width: Column) -> Column:
+        return F.when(F.get(table, found + width - 1) <= key, found + width).otherwise(found)
 
-    return search(0, len(bounds))
+    return F.aggregate(steps, F.lit(0), step)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -85,7 +79,7 @@ def prefix_sums(
     key_names = list(group_cols) + list(order_cols)
     base = df
     n = base.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / bucket_rows))) if n else 1
+    n_buckets = max(1, math.ceil(n / bucket_rows))
     keys = [col(c) for c in key_names]
     if n_buckets > 1:
         fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n)
@@ -96,7 +90,7 @@ def prefix_sums(
             bounds = sorted({sample[int(i * step)] for i in range(1, n_buckets)}, key=_sort_key)
         else:
             bounds = sample
-        bucket = _bucket_expr(keys, bounds) if bounds else F.lit(0)
+        bucket = _bucket_expr(base, key_names, bounds) if bounds else F.lit(0)
     else:
         bucket = F.lit(0)
     b = base.withColumn("_bucket", bucket)

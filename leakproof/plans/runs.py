@@ -130,19 +130,24 @@ def oof_correlation_of(ledger: DataFrame, oof: DataFrame) -> DataFrame:
     preds = oof.join(F.broadcast(best), "experiment_id").select(
         "model", "row_index", F.when(~F.isnan("prediction"), F.col("prediction")).alias("p")
     )
-    # One row per (row_index, model): a copy of a row is the same prediction.
-    preds = preds.groupBy("row_index", "model").agg(F.first("p", ignorenulls=True).alias("p"))
-    a = preds.select("row_index", F.col("model").alias("model_a"), F.col("p").alias("pa"))
-    b = preds.select("row_index", F.col("model").alias("model_b"), F.col("p").alias("pb"))
-    pairs = a.join(b, "row_index").where(F.col("pa").isNotNull() & F.col("pb").isNotNull())
-    corr = pairs.groupBy("model_a", "model_b").agg(
-        F.try_divide(F.covar_samp("pa", "pb"), F.stddev_samp("pa") * F.stddev_samp("pb")).alias("_c")
+    # One column per model; a copy of a row is the same prediction.
+    models = led.PREDICTIVE_MODELS
+    wide = preds.where("row_index is not null").groupBy("row_index").agg(
+        *[F.first(F.when(F.col("model") == m, F.col("p")), ignorenulls=True).alias(m) for m in models]
     )
-    res = corr.select(
-        "model_a", "model_b",
-        F.when(F.col("model_a") == F.col("model_b"), F.when(F.col("_c").isNotNull(), F.lit(1.0))).otherwise(F.col("_c")).alias("correlation"),
-    )
-    return res.orderBy("model_a", "model_b")
+
+    def pair(a: str, b: str) -> F.Column:
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        spread = F.stddev_samp(F.when(both, F.col(a))) * F.stddev_samp(F.when(both, F.col(b)))
+        corr = F.try_divide(F.covar_samp(a, b), spread)
+        return F.struct(
+            F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
+            (F.when(corr.isNotNull(), F.lit(1.0)) if a == b else corr).alias("correlation"),
+            F.count_if(both).alias("n"),
+        )
+
+    pairs = wide.agg(F.array(*[pair(a, b) for a in models for b in models]).alias("pairs")).select(F.inline("pairs"))
+    return pairs.where("n > 0").drop("n").orderBy("model_a", "model_b")
 
 
 def generate_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

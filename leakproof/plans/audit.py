@@ -49,7 +49,9 @@ def column_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
-    return profile.profile_columns(data.load_train(spark, root))
+    """The profile of every train column, written as a table and returned as read back."""
+    rows = profile.profile_columns(data.load_train(spark, root))
+    return write_table(rows, f"{scratch_path(spark, 'audit')}/column_profile")
 
 
 def approx_column_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -129,17 +131,22 @@ def row_signature(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Train against test for every feature, written as a table and returned as read back."""
+    return write_table(_drift(spark, root), f"{scratch_path(spark, 'audit')}/train_test_summary")
+
+
+def _drift(spark: SparkSession, root: str) -> DataFrame:
     tr, r = _train(spark, root)
     te = data.load_test(spark, root)
     return drift.train_test_summary(tr, te, list(r.features))
 
 
 def range_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.range_drift(train_test_summary(spark, root))
+    return drift.range_drift(_drift(spark, root))
 
 
 def category_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.category_drift(train_test_summary(spark, root))
+    return drift.category_drift(_drift(spark, root))
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:

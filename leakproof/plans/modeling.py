@@ -16,6 +16,7 @@ from leakproof.operators import features as feat
 from leakproof.operators import folds as fold_ops
 from leakproof.operators import training
 from leakproof.operators.ledger import refit_rounds
+from leakproof.operators.metrics import probability_checks
 from leakproof.operators.profile import is_stat_numeric
 from leakproof.plans import data
 from leakproof.session import scratch_path
@@ -45,14 +46,15 @@ def _check_folds(folds: DataFrame, train: DataFrame, k: int = 5) -> None:
 
 def make_folds(spark: SparkSession, root: str, out_path: str | None = None, k: int = 5, seed: int = 42) -> DataFrame:
     """Assign folds, persist them once (an existing different table is an error), validate
-    each row once / folds 0..k-1 / both classes per fold, and write the per-fold balance."""
+    each row once / folds 0..k-1 / both classes per fold, and write the per-fold balance.
+    ``out_path`` is the study's folder: its experiments use these folds."""
     out_path = out_path or scratch_path(spark, "folds")
     r = data.roles(spark, root)
     tr = data.load_train(spark, root, with_index=True)
     folds = fold_ops.stratified_folds(tr, r.id, r.target, k, seed).select("row_index", "id", "fold", "target")
     _check_folds(folds, tr, k)
-    stored = sinks.persist_folds(folds, f"{out_path.rstrip('/')}/folds")
-    sinks.write_table(fold_ops.fold_balance(stored), f"{out_path.rstrip('/')}/fold_balance")
+    stored = sinks.persist_folds(folds, table_path(out_path, data.FOLDS))
+    fold_ops.fold_balance(stored).write.mode("ignore").parquet(table_path(out_path, "fold_balance"))
     return stored.select("row_index", "id", "fold", "target").orderBy("row_index")
 
 
@@ -184,19 +186,24 @@ def assemble_features(spark: SparkSession, root: str, fold: int = 0) -> DataFram
 # --- training -----------------------------------------------------------------------------
 
 
-def _cv(spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None, check: bool = True):
+def _cv(spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None, folds: DataFrame | None = None):
     r, tr, te = _sides(spark, root)
-    folds = _stored_folds(spark, root)
-    if check:
-        fold_ops.assert_folds_match(tr, folds, r.id, r.target)
-        _check_folds(folds, tr)
+    folds = folds or _stored_folds(spark, root)
+    fold_ops.assert_folds_match(tr, folds, r.id, r.target)
+    _check_folds(folds, tr)
     return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds)
 
 
 def prior_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Each train row's prediction by the positive rate of the other folds; the test rows' prediction,
+    the mean of the folds' rates, is written as a table."""
     r = data.roles(spark, root)
     tr = data.load_train(spark, root, with_index=True).withColumnRenamed(r.id, "id")
-    return training.prior_predictions(tr, _stored_folds(spark, root), r.target).orderBy("row_index")
+    oof = training.prior_predictions(tr, _stored_folds(spark, root), r.target)
+    rate = oof.groupBy("fold").agg(F.max("prediction").alias("rate")).agg(F.avg("rate").alias("prediction"))
+    test = data.load_test(spark, root, with_index=True).select("row_index", F.col(r.id).alias("id")).crossJoin(rate)
+    sinks.write_table(test, f"{scratch_path(spark, 'prior')}/test_predictions")
+    return oof.orderBy("row_index")
 
 
 def logistic_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +276,13 @@ def _ledger_row(spark: SparkSession, values: dict) -> DataFrame:
     return spark.createDataFrame([tuple(values.get(n) for n in names)], LEDGER_SCHEMA)
 
 
+def _check_predictions(rows: DataFrame, expected: int) -> None:
+    """Raise unless there are ``expected`` predictions, all of them probabilities."""
+    check = probability_checks(rows.withColumn("_all", F.lit(1)), "_all", expected).first()
+    if check is None or not check["valid"]:
+        raise ValueError(f"invalid predictions: {check}, expected {expected} rows")
+
+
 def _text(x) -> str | None:
     return None if x is None else repr(float(x))
 
@@ -285,15 +299,21 @@ def run_experiment(
     known_ledger: DataFrame | None = None,
 ) -> tuple[DataFrame, dict]:
     """Cross-validate one plan, write its artifacts under ``out_dir`` and append one ledger row
-    (a failure is recorded too). Returns the out-of-fold rows (or None) and the ledger values."""
+    (a failure is recorded too). Returns the out-of-fold rows (or None) and the ledger values.
+
+    ``out_dir`` gets the tables of a study: ledger, out-of-fold and test predictions of all its runs,
+    which the report and submission jobs read. Folds made there are used, else those under ``root``.
+    """
     import datetime as dt
     import statistics
 
     out = out_dir.rstrip("/")
-    ledger_path = f"{out}/ledger"
+    ledger_path = table_path(out, data.LEDGER)
+    oof_path, test_path = (f"{table_path(out, name)}/experiment_id=" for name in (data.OOF, data.TEST_PREDICTIONS))
+    own_folds = data.raw(spark, out, data.FOLDS) if sinks.path_exists(spark, table_path(out, data.FOLDS)) else None
     base_id = f"{plan_id}_{model}_{version}_seed{seed}"
     existing = sinks.read_ledger(spark, ledger_path)
-    run_id = sinks.unique_run_id(spark, base_id, [existing, known_ledger], f"{out}/runs")
+    run_id = sinks.unique_run_id(spark, base_id, [existing, known_ledger], oof_path)
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     values = {
         "planned_experiment_id": plan_id, "timestamp": stamp, "model": model, "feature_version": version,
@@ -303,10 +323,12 @@ def run_experiment(
     try:
         if model not in training.PRESETS:
             raise ModuleNotFoundError(f"model {model} is not available")
-        cv = _cv(spark, root, model, version, rounds)
+        cv = _cv(spark, root, model, version, rounds, own_folds)
+        for side, rows in ((data.TRAIN, cv.oof), (data.TEST, cv.test)):
+            _check_predictions(rows, data.raw(spark, root, side).count())
         run_dir = f"{out}/runs/{run_id}"
-        oof = sinks.write_table(cv.oof, f"{run_dir}/oof_predictions")
-        test_pred = sinks.write_table(cv.test, f"{run_dir}/test_predictions")
+        oof = sinks.write_table(cv.oof, oof_path + run_id)
+        test_pred = sinks.write_table(cv.test, test_path + run_id)
         for f in cv.folds:
             if f.model is not None:
                 f.model.write().save(f"{run_dir}/models/fold_{f.fold}")
@@ -363,12 +385,14 @@ def cross_validate_experiment(
     return oof.select("row_index", "id", "fold", "target", "prediction").orderBy("row_index")
 
 
-def run_all_baselines(spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = None) -> DataFrame:
-    """Every plan on the shared stored folds, one ledger row each, continuing past failures."""
+def run_all_baselines(
+    spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = None, plans: list[tuple] = PLANS
+) -> DataFrame:
+    """Every plan on the same folds, one ledger row each, continuing past failures."""
     out_dir = out_dir or scratch_path(spark, "baselines")
     known = _known_ledger(spark, root)
     rows = []
-    for plan_id, model, version in PLANS:
+    for plan_id, model, version in plans:
         _, values = run_experiment(spark, root, out_dir, plan_id, model, version, rounds=rounds, known_ledger=known)
         auc = values.get("full_oof_auc")
         rows.append((plan_id, values["experiment_id"], model, version, values["status"], float(auc) if auc else None))

@@ -112,7 +112,9 @@ def most_stable_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_triage(spark: SparkSession, root: str) -> DataFrame:
-    return led.failure_triage(_ledger(spark, root))
+    """The newest failures of each class, written as a table and returned as read back."""
+    rows = sinks.write_table(led.failure_triage(_ledger(spark, root)), f"{scratch_path(spark, 'reports')}/failure_triage")
+    return rows.orderBy("triage", F.desc("timestamp"), F.desc("experiment_id"))
 
 
 def run_health(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +122,9 @@ def run_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oof_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return oof_correlation_of(_ledger(spark, root), _oof(spark, root))
+    """How alike the best runs of the models predict, written as a table and returned as read back."""
+    rows = oof_correlation_of(_ledger(spark, root), _oof(spark, root))
+    return sinks.write_table(rows, f"{scratch_path(spark, 'reports')}/oof_correlation").orderBy("model_a", "model_b")
 
 
 def oof_correlation_of(ledger: DataFrame, oof: DataFrame) -> DataFrame:
@@ -206,10 +210,10 @@ def _fill(spark: SparkSession, root: str, experiment_id: str) -> DataFrame:
     return submission.fill_submission(tpl, preds, r.id, r.target)
 
 
-def _fill_ordered(spark: SparkSession, root: str, experiment_id: str) -> DataFrame:
+def _fill_ordered(spark: SparkSession, root: str, experiment_id: str, results: str | None = None) -> DataFrame:
     r = data.roles(spark, root)
     tpl = data.load_template(spark, root, with_index=True)
-    preds = _test_preds(spark, root).where(F.col("experiment_id") == experiment_id)
+    preds = _test_preds(spark, results or root).where(F.col("experiment_id") == experiment_id)
     problems = submission.fill_problems(tpl, preds, r.id).first()
     if problems["unmatched"] or problems["invalid"] or problems["duplicated"]:
         raise ValueError(f"cannot fill the template from {experiment_id}: {problems.asDict()}")
@@ -241,21 +245,35 @@ def write_submission(spark: SparkSession, root: str, experiment_id: str | None =
 
 
 def submission_metadata(spark: SparkSession, root: str, experiment_id: str | None = None) -> DataFrame:
-    r = data.roles(spark, root)
+    """Write the filled template and, beside it, the facts of its run; return the facts."""
     ledger = _ledger(spark, root)
     experiment_id = experiment_id or best_completed_run(ledger)
-    filled = _fill(spark, root, experiment_id)
-    return submission.submission_metadata(filled, ledger, experiment_id, r.target)
+    filled = _fill_ordered(spark, root, experiment_id)
+    _, meta = _submit(spark, filled, ledger, experiment_id, data.roles(spark, root).target, scratch_path(spark, "submission"))
+    return meta.drop("submission_file")
+
 
+def _submit(
+    spark: SparkSession, filled: DataFrame, ledger: DataFrame, run: str, target: str, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write a submission and its metadata under fresh names in ``out``; both as read back."""
+    path, back = sinks.write_submission(filled, f"{out}/submission_{run}.csv", order_col="row_index")
+    meta = submission.submission_metadata(back, ledger, run, target).withColumn("submission_file", F.lit(path))
+    return back, sinks.write_table(meta, f"{path.removesuffix('.csv')}_metadata")
 
-def make_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+
+def make_submission(
+    spark: SparkSession, root: str, out_dir: str | None = None, results: str | None = None
+) -> DataFrame:
     """Pick the best completed run, validate its test predictions against the test table and
-    the template, write the submission under a fresh name, read it back, write metadata."""
+    the template, write the submission under a fresh name, read it back, write metadata.
+    ``results`` is the folder with the ledger and the predictions, ``root`` by default."""
     r = data.roles(spark, root)
-    ledger = _ledger(spark, root)
+    results = results or root
+    ledger = _ledger(spark, results)
     run = best_completed_run(ledger)
     n = data.raw(spark, root, data.TEST).count()
-    preds = _test_preds(spark, root).where(F.col("experiment_id") == run)
+    preds = _test_preds(spark, results).where(F.col("experiment_id") == run)
     check = submission.prediction_file_checks(preds, n).first()
     if check is None or not check["valid"]:
         raise ValueError(f"test predictions of {run} are not valid: {check.asDict() if check else 'none'}")
@@ -272,13 +290,7 @@ def make_submission(spark: SparkSession, root: str, out_dir: str | None = None)
     if not check_id_alignment(te, tpl, r.id).first()["aligned"]:
         raise ValueError("template ids do not match test ids in order")
     out = (out_dir or scratch_path(spark, "submission")).rstrip("/")
-    filled = _fill_ordered(spark, root, run)
-    target, back = sinks.write_submission(filled, f"{out}/submission_{run}.csv", order_col="row_index")
-    meta = submission.submission_metadata(filled.drop("row_index"), ledger, run, r.target).withColumn(
-        "submission_file", F.lit(target)
-    )
-    sinks.write_table(meta, f"{out}/submission_{run}_metadata")
-    return back
+    return _submit(spark, _fill_ordered(spark, root, run, results), ledger, run, r.target, out)[0]
 
 
 def ledger_scores(ledger: DataFrame) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "leakproof", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "leakproof",
+    driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session with the settings the operators assume (UTC, adaptive execution, no UI)."""
+    """A session with the settings the operators assume (UTC, adaptive execution, no UI).
+
+    ``checkpoint_dir`` is a folder that every executor can reach; it counts only where
+    ``spark.checkpoint.dir`` is not configured.
+    """
     spark = (
         SparkSession.builder.master(master)
         .config("spark.driver.memory", driver_memory)
@@ -24,7 +32,7 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leakproof.functions.columns import col
+from leakproof.session import materialize
 from leakproof.sources.tables import CSV_OPTIONS
 
 
@@ -19,11 +21,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _digest(df: DataFrame) -> list[Column]:
+    """Aggregates that are equal for tables of the same rows in any order: count and checksum."""
+    cells = [cell for c in df.columns for cell in (col(c), col(c).isNull())]
+    return [F.count("*").alias("rows"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)")).alias("checksum")]
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality (both ``exceptAll`` directions empty)."""
-    cols = a.columns
-    b = b.select(*cols)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether both tables hold the same rows, repeats counted; ``b`` is read in the types of ``a``."""
+    b = b.select(*[col(f.name).cast(f.dataType).alias(f.name) for f in a.schema])
+    return a.agg(*_digest(a)).first() == b.agg(*_digest(b)).first()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -33,9 +40,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to overwrite {path}")
     options = CSV_OPTIONS if fmt == "csv" else {}
-    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
-    back = spark.read.format(fmt).options(**options).schema(df.schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
-    if not same_rows(df, back):
+    rows = materialize(df, "rows")  # computed once, for the write and for the comparison
+    rows.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    reader = spark.read.format(fmt).options(**options)
+    back = (reader if fmt == "parquet" else reader.schema(df.schema)).load(path)
+    if not same_rows(rows, back):
         raise IOError(f"read-back of {path} differs from what was written")
     return back
 
@@ -89,11 +98,11 @@ def append_run(spark: SparkSession, ledger_path: str, row: DataFrame, known: Dat
     return merged
 
 
-def unique_run_id(spark: SparkSession, base_id: str, taken: list[DataFrame], runs: str | None = None) -> str:
-    """``base_id`` if no ledger holds it and the folder ``runs`` has no artifacts under it (a run
-    that stopped early leaves some), else ``base_id`` with a timestamp suffix."""
-    if runs is not None and path_exists(spark, f"{runs}/{base_id}"):
-        return fresh_path(spark, f"{runs}/{base_id}").rpartition("/")[2]
+def unique_run_id(spark: SparkSession, base_id: str, taken: list[DataFrame], artifacts: str = "") -> str:
+    """``base_id`` if no ledger holds it and there is no path ``artifacts + base_id`` (a run that
+    stopped early leaves one), else ``base_id`` with a timestamp suffix."""
+    if artifacts and path_exists(spark, artifacts + base_id):
+        return fresh_path(spark, artifacts + base_id).removeprefix(artifacts)
     probe = spark.createDataFrame([(base_id,)], "experiment_id string")
     for t in taken:
         if t is not None and not probe.join(t.select("experiment_id"), "experiment_id", "left_semi").isEmpty():
@@ -115,7 +124,8 @@ def write_submission(df: DataFrame, path: str, order_col: str | None = None) ->
     used and the read-back table."""
     spark = df.sparkSession
     target = fresh_path(spark, path)
-    body = df.orderBy(order_col).drop(order_col) if order_col else df
+    rows = materialize(df, "submission-rows")
+    body = rows.orderBy(order_col).drop(order_col) if order_col else rows
     body.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
     back = read_in_order(spark, target, body.schema)
     if not same_rows(body, back):

@@ -48,8 +48,8 @@ def test_stopping_ignores_a_gain_after_the_patience(spark):
 
 def test_artifacts_of_a_stopped_run_keep_their_name(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "runs" / "E000_x"))
-    assert sinks.unique_run_id(spark, "E000_x", [], str(tmp_path / "runs")).startswith("E000_x_")
-    assert sinks.unique_run_id(spark, "E001_x", [], str(tmp_path / "runs")) == "E001_x"
+    assert sinks.unique_run_id(spark, "E000_x", [], f"{tmp_path}/runs/").startswith("E000_x_")
+    assert sinks.unique_run_id(spark, "E001_x", [], f"{tmp_path}/runs/") == "E001_x"
 
 
 def test_a_fold_outside_the_range_is_rejected(spark):

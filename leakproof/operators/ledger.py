@@ -76,11 +76,14 @@ def best_run(ledger: DataFrame) -> DataFrame:
 
 
 def best_run_per_model(ledger: DataFrame, models: tuple[str, ...] = PREDICTIVE_MODELS) -> DataFrame:
+    return best_per_model(latest_runs(ledger).where(F.col("model").isin(*models)))
+
+
+def best_per_model(runs: DataFrame) -> DataFrame:
+    """The best of ``runs`` for each model."""
     w = Window.partitionBy("model").orderBy(*_best_order())
     return (
-        latest_runs(ledger)
-        .where(F.col("model").isin(*models))
-        .withColumn("_rn", F.row_number().over(w))
+        runs.withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
         .select("model", "experiment_id", "feature_version", "full_oof_auc", "std_fold_auc")
         .orderBy("model")
@@ -203,3 +206,21 @@ def refit_rounds(ledger: DataFrame) -> DataFrame:
         .select("experiment_id", F.greatest(F.lit(1), F.floor(median)).cast("int").alias("rounds"))
         .orderBy("experiment_id")
     )
+
+
+def seed_spread(ledger: DataFrame, prefix: str = "SW") -> DataFrame:
+    """How far the score of each (model, feature_version) moves with the seed, over the complete
+    runs whose id starts with ``prefix``. A seed's runs are averaged first, so that one run twice
+    weighs no more than others; runs without a score or a seed are left out."""
+    runs = completed(ledger).where(
+        F.col("experiment_id").startswith(prefix) & F.col("full_oof_auc").isNotNull() & F.col("seed").isNotNull()
+    )
+    seeds = runs.groupBy("model", "feature_version", "seed").agg(
+        F.count("*").alias("runs"), F.avg("full_oof_auc").alias("auc")
+    )
+    return seeds.groupBy("model", "feature_version").agg(
+        F.sum("runs").alias("runs"), F.count("*").alias("seeds"),
+        F.min("auc").alias("min_auc"), F.max("auc").alias("max_auc"),
+        F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"),
+        (F.max("auc") - F.min("auc")).alias("spread"),
+    )

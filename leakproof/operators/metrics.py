@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leakproof.functions.columns import col
+from leakproof.functions.columns import MISSING_CATEGORY, col, missing_to_null
 from leakproof.operators.ordering import prefix_sums
+from leakproof.session import materialize
 
 INF = float("inf")
 
@@ -135,3 +136,52 @@ def prediction_summary(oof: DataFrame, test_preds: DataFrame, run_col: str = "ex
         )
         .orderBy(run_col)
     )
+
+
+def error_slices(train: DataFrame, oof: DataFrame, columns: list[str], id_column: str, target: str) -> DataFrame:
+    """Every run's scores within each value of each of ``columns``: rows, positive_rate,
+    mean_prediction and exact AUC. Missing values are the slice '__MISSING__'.
+
+    Rows meet by row_index; a prediction without its train row, or with another id or label, is an
+    error. A run with an invalid prediction has no mean_prediction and AUC. Rows become counts per
+    (run, column, value, score) before the shuffle, and every figure comes from those.
+    """
+
+    def cell(c: str) -> Column:
+        text = missing_to_null(col(c), train.schema[c].dataType).cast("string")
+        return F.struct(F.lit(c).alias("column"), F.coalesce(text, F.lit(MISSING_CATEGORY)).alias("value"))
+
+    rows = train.select(
+        "row_index", col(id_column).alias("_id"), col(target).cast("int").alias("_label"),
+        F.array(*[cell(c) for c in columns]).alias("_cells"),
+    )
+    joined = oof.join(rows, "row_index", "left")
+    strange = (
+        F.col("_cells").isNull()
+        | ~F.col("id").eqNullSafe(F.col("_id"))
+        | ~F.col("target").cast("int").eqNullSafe(F.col("_label"))
+    )
+    cells = joined.select(
+        "experiment_id", "target", F.col("prediction").alias("_s"), strange.alias("_strange"), F.inline_outer("_cells")
+    )
+    slice_key = ["experiment_id", "column", "value"]
+    counts = materialize(
+        cells.groupBy(*slice_key, "_s").agg(
+            F.count("*").alias("_n"), F.count_if("_strange").alias("_strange"),
+            F.count_if(F.col("target") == 1).alias("_pos"), F.count_if(F.col("target") == 0).alias("_neg"),
+        ),
+        "slice-counts",
+    )
+    if not counts.where("_strange > 0").isEmpty():
+        raise ValueError("stored out-of-fold predictions do not match the train table")
+    invalid = counts.where(invalid_probability(F.col("_s"))).select("experiment_id").distinct()
+    good = counts.join(invalid, "experiment_id", "left_anti")
+    means = good.groupBy(*slice_key).agg((F.sum(F.col("_s") * F.col("_n")) / F.sum("_n")).alias("mean_prediction"))
+    slices = counts.groupBy(*slice_key).agg(
+        F.sum("_n").alias("rows"), (F.sum("_pos") / F.sum("_n")).alias("positive_rate")
+    )
+    return (
+        slices.join(means, slice_key, "left")
+        .join(auc_from_counts(good, slice_key), slice_key, "left")
+        .select(*slice_key, "rows", "positive_rate", "mean_prediction", "auc")
+    )

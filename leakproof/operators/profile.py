@@ -11,6 +11,8 @@ Every per-column statistic comes from at most two passes over the table:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from leakproof.functions.columns import (
     is_numeric_type,
 )
 from leakproof.operators.quantiles import exact_quantiles
+from leakproof.session import materialize
 
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 QUANTILE_NAMES = ["q01", "q05", "q25", "median", "q75", "q95", "q99"]
@@ -289,12 +292,16 @@ PROFILE_COLUMNS = [
 
 
 def profile_columns(
-    df: DataFrame, columns: list[str] | None = None, categorical_max: int = 50, id_rate: float = 0.98
+    df: DataFrame,
+    columns: list[str] | None = None,
+    categorical_max: int = 50,
+    id_rate: float = 0.98,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The 27-field profile of every column: one value-count table (one shuffle, reused by
-    completeness, quantiles and outliers) and one moments aggregate."""
+    """The 27-field profile of every column. The rows are read once, into the table of value counts
+    that every statistic reads; ``counts`` is that table where it exists already."""
     columns = columns or df.columns
-    counts = value_counts(df, columns)
+    counts = counts if counts is not None else materialize(value_counts(df, columns), "value-counts")
     comp = completeness(df, columns, counts)
     quants = quantiles(df, columns, counts)
     outs = outliers(df, columns, counts, quants)
@@ -327,6 +334,22 @@ def profile_columns(
     return ordered(res, columns)
 
 
+def profile_by_class(df: DataFrame, target: str) -> DataFrame:
+    """The profile of every other column within the rows of each ``target`` value, from one reading
+    of the rows. Rows without a label belong to no class."""
+    columns = [c for c in df.columns if c != target]
+    counts = materialize(value_counts(df, columns, {"_class": col(target)}), "class-value-counts")
+    classes = [r[0] for r in counts.select("_class").distinct().where("_class is not null").collect()]
+    if not classes:
+        raise ValueError(f"no row has a value in {target}")
+
+    def one(label) -> DataFrame:
+        rows = profile_columns(df, columns, counts=counts.where(F.col("_class") == label).drop("_class"))
+        return rows.select(F.lit(label).cast(df.schema[target].dataType).alias(target), "*")
+
+    return reduce(DataFrame.unionByName, [one(label) for label in sorted(classes)])
+
+
 def classify_columns(df: DataFrame, features: list[str], threshold: int = 20, counts: DataFrame | None = None) -> DataFrame:
     """Per feature: kind ('numeric' or 'categorical') and distinct non-missing values.
     Categorical if the type is not numeric, is boolean, or has at most ``threshold`` values."""

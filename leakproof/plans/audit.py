@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.operators import contracts, drift, duplicates, labels, missing, profile
+from leakproof.operators import contracts, drift, duplicates, folds, labels, missing, profile
 from leakproof.plans import data
 from leakproof.session import materialize, scratch_path
 from leakproof.sources.sinks import write_table
@@ -125,6 +125,27 @@ def train_test_overlap(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.train_test_overlap(tr, te, list(r.features), r.id)
 
 
+def train_test_overlap_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows behind ``train_test_overlap``, with their ids."""
+    tr, r = _train(spark, root)
+    te = data.load_test(spark, root)
+    return duplicates.train_test_overlap_rows(tr, te, list(r.features), r.id, r.target)
+
+
+def profile_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """The column profile of each label class, to find features that give the label away."""
+    tr, r = _train(spark, root)
+    return profile.profile_by_class(tr, r.target)
+
+
+def fold_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored fold against the others, to find folds that are not exchangeable."""
+    tr, r = _train(spark, root, with_index=True)
+    stored = data.raw(spark, root, data.FOLDS)
+    folds.assert_folds_match(tr, stored, r.id, r.target)
+    return drift.fold_drift(tr, stored, list(r.features))
+
+
 def row_signature(spark: SparkSession, root: str) -> DataFrame:
     tr, r = _train(spark, root, with_index=True)
     return duplicates.row_signature(tr, list(r.features))

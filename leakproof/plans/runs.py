@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from leakproof.functions.columns import numeric_text
 from leakproof.operators import ledger as led
-from leakproof.operators import metrics, submission
+from leakproof.operators import blending, metrics, submission
 from leakproof.operators.contracts import check_id_alignment
+from leakproof.operators.profile import classify_columns
 from leakproof.plans import data
 from leakproof.session import materialize, scratch_path
 from leakproof.sources import sinks
+from leakproof.sources.tables import table_path
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +78,37 @@ def verify_ledger_scores(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("experiment_id")
 
 
+def error_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Where each run ranks or calibrates badly: its scores within every category of every
+    categorical feature."""
+    r = data.roles(spark, root)
+    train = data.load_train(spark, root, with_index=True)
+    kinds = classify_columns(train, list(r.features)).where("kind = 'categorical'").collect()
+    return metrics.error_slices(train, _oof(spark, root), [k["column"] for k in kinds], r.id, r.target)
+
+
+def blend_runs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Average the best valid run of each tree model and score the blend beside its members.
+
+    The blend's predictions are kept in ``out_dir`` as those of a run named 'blend', in the layout
+    that the submission jobs read.
+    """
+    out = out_dir or scratch_path(spark, "blend")
+    oof, test = _oof(spark, root), _test_preds(spark, root)
+    latest = led.latest_runs(_ledger(spark, root)).where(F.col("model").isin(*led.TREE_MODELS))
+    valid = blending.whole_and_valid(blending.whole_and_valid(latest, oof), test)
+    members = [r["experiment_id"] for r in led.best_per_model(valid).collect()]
+    if not members:
+        raise ValueError("no tree model has a complete run with valid predictions")
+    keep = ["id", "fold", "target"]
+    blended = sinks.write_table(blending.blend(oof, members, keep), f"{table_path(out, data.OOF)}/experiment_id=blend")
+    sinks.write_table(blending.blend(test, members, ["id"]), f"{table_path(out, data.TEST_PREDICTIONS)}/experiment_id=blend")
+    columns = ["experiment_id", "row_index", *keep, "prediction"]
+    rows = oof.where(F.col("experiment_id").isin(members)).select(columns)
+    scores = metrics.cv_scores(rows.unionByName(blended.withColumn("experiment_id", F.lit("blend")).select(columns)))
+    return scores.select("experiment_id", "mean_fold_auc", "std_fold_auc", "full_oof_auc")
+
+
 # --- ledger analytics -------------------------------------------------------------------
 
 
@@ -103,6 +136,11 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
     return led.feature_ablation(_ledger(spark, root))
 
 
+def ledger_seed_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How far the score of each model and feature version moves with the seed in the sweep runs."""
+    return led.seed_spread(_ledger(spark, root))
+
+
 def hardest_fold(spark: SparkSession, root: str) -> DataFrame:
     return led.hardest_fold(_ledger(spark, root))
 

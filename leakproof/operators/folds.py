@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakproof.functions.columns import col
+from leakproof.operators.duplicates import comparable
 from leakproof.operators.ordering import positions
 
 FOLD_SCHEMA = ["row_index", "id", "target", "fold"]
@@ -152,3 +153,47 @@ def assert_folds_match(train: DataFrame, folds: DataFrame, id_column: str, targe
             "stored folds do not match the train table: "
             f"{row['id_mismatch']} id and {row['target_mismatch']} target mismatches, {row['unmatched']} unmatched rows"
         )
+
+
+def with_feature_group(train: DataFrame, features: list[str], id_column: str, target: str) -> DataFrame:
+    """(row_index, id, target, group, size): rows with equal features share a group, named by its
+    first row_index. Missing equals missing; numbers match by value, text exactly."""
+    cells = [comparable(col(c), train.schema[c].dataType).alias(c) for c in features]
+    rows = train.select("row_index", col(id_column).alias("_id"), col(target).alias("_target"), *cells)
+    groups = rows.groupBy(*[col(c).alias(f"_key_{c}") for c in features]).agg(
+        F.min("row_index").alias("group"), F.count("*").alias("size")
+    )
+    same = [col(c).eqNullSafe(col(f"_key_{c}")) for c in features]
+    return rows.join(groups, same).select(
+        "row_index", F.col("_id").alias("id"), F.col("_target").alias("target"), "group", "size"
+    )
+
+
+def grouped_folds(groups: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Folds that never part a group: groups are dealt out in turn, the largest first, so that fold
+    sizes differ by at most the largest group."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("group").cast("string")))
+    deals = groups.where("row_index = group").select("group", (-F.col("size")).alias("_size"), digest.alias("_digest"))
+    fold = (F.col("_deal") % k).cast("tinyint").alias("fold")
+    dealt = positions(deals, ["_size", "_digest", "group"], out="_deal").select("group", fold)
+    return groups.join(dealt, "group").select("row_index", "id", "fold", "target")
+
+
+def id_blocks(rows: DataFrame, k: int = 5) -> DataFrame:
+    """Rows in id order (then row_index) cut into ``k`` blocks; sizes differ by at most one, larger first."""
+    size, longer = divmod(rows.count(), k)
+    in_longer = longer * (size + 1)
+    place = F.col("_place")
+    fold = F.when(place < in_longer, F.floor(place / (size + 1))).otherwise(
+        longer + F.floor((place - in_longer) / max(size, 1))
+    )
+    placed = positions(rows.select("row_index", "id", "target"), ["id", "row_index"], out="_place")
+    return placed.select("row_index", "id", fold.cast("tinyint").alias("fold"), "target")
+
+
+def rows_shared_between_folds(groups: DataFrame, folds: DataFrame) -> int:
+    """The number of rows whose features also occur in another fold."""
+    spread = groups.join(folds.select("row_index", "fold"), "row_index").groupBy("group").agg(
+        F.count("*").alias("rows"), F.min("fold").alias("first"), F.max("fold").alias("last")
+    )
+    return spread.where("first < last").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]

@@ -16,6 +16,8 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from statistics import median
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -108,7 +110,8 @@ def tree_columns(pre: FittedPreprocessing, categories: str) -> tuple[list[Column
     return cols, names, arity
 
 
-def _assemble(df: DataFrame, cols: list[Column], keep: list[str]) -> DataFrame:
+def assemble(df: DataFrame, cols: list[Column], keep: list[str]) -> DataFrame:
+    """``keep`` and the vector ``features`` of the columns that ``tree_columns`` gives."""
     from pyspark.ml.feature import VectorAssembler
 
     wide = df.select(*[col(k) for k in keep], *cols)
@@ -125,13 +128,14 @@ def _assemble(df: DataFrame, cols: list[Column], keep: list[str]) -> DataFrame:
 class FoldFit:
     fold: int
     valid: DataFrame  # row_index, prediction
-    test: DataFrame  # row_index, prediction
+    test: DataFrame | None  # row_index, prediction
     model: object | None
     feature_names: list[str]
     best_iteration: int | None = None
     rounds_run: int | None = None
     best_auc: float | None = None
     seconds: float = 0.0
+    preprocessing: FittedPreprocessing | None = None
 
 
 @dataclass
@@ -139,13 +143,23 @@ class CrossValidation:
     model: str
     feature_version: str
     oof: DataFrame  # row_index, id, fold, target, prediction
-    test: DataFrame  # row_index, id, prediction
+    test: DataFrame | None  # row_index, id, prediction
     folds: list[FoldFit]
     fold_aucs: list[float | None]
     full_auc: float | None
     importances: DataFrame | None
     training_seconds: float
     inference_seconds: float
+    all_rows: FullFit | None = None
+
+
+@dataclass
+class FullFit:
+    """A model fitted on every row, kept beside the fold models; it predicts no test row."""
+
+    model: object
+    preprocessing: FittedPreprocessing
+    rounds: int | None
 
 
 def _stopping(margins_valid: DataFrame, trees: int, patience: int, cap: int) -> tuple[int, int, float | None]:
@@ -194,10 +208,36 @@ def _prob_at(round_index: int) -> Column:
     return 1.0 / (1.0 + F.exp(-2.0 * m))
 
 
+def _feature_vectors(df: DataFrame, pre: FittedPreprocessing, spec: Preset, keep: list[str]) -> DataFrame:
+    """``keep`` and the vector ``features`` that the models of ``spec`` read."""
+    if spec.kind == "logistic":
+        return df.select(*[col(k) for k in keep], array_to_vector(onehot_array(pre.on(df))).alias("features"))
+    return assemble(df, tree_columns(pre.on(df), spec.categories)[0], keep)
+
+
+def predict(
+    df: DataFrame, pre: FittedPreprocessing, model, spec: Preset, best_iteration: int | None = None
+) -> DataFrame:
+    """(row_index, prediction): a fitted model's probability of label 1; of boosted trees, the first
+    ``best_iteration`` count."""
+    vectors = _feature_vectors(df, pre, spec, ["row_index"])
+    if spec.kind == "logistic":
+        return model.transform(vectors).select("row_index", vector_to_array(F.col("probability"))[1].alias("prediction"))
+    return _margins(model, vectors, ["row_index"]).select("row_index", _prob_at(best_iteration).alias("prediction"))
+
+
+def _logistic(vectors: DataFrame, rows: int, spec: Preset):
+    """L2 logistic regression with a penalty of 1 on the summed loss."""
+    return LogisticRegression(
+        regParam=1.0 / max(rows, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        maxIter=spec.params.get("maxIter", 1000), tol=1e-6,
+    ).fit(vectors)
+
+
 def fit_fold(
     fit: DataFrame,
     valid: DataFrame,
-    test: DataFrame,
+    test: DataFrame | None,
     features: list[str],
     target: str,
     spec: Preset,
@@ -206,55 +246,39 @@ def fit_fold(
     seed: int = 42,
     threshold: int = 20,
 ) -> FoldFit:
-    """Fit preprocessing and a model on ``fit`` rows; predict ``valid`` and ``test`` rows.
+    """Fit preprocessing and a model on ``fit`` rows; predict ``valid`` and, if given, ``test`` rows.
     All three frames carry row_index; ``fit`` and ``valid`` carry ``target``."""
     t0 = time.time()
     keep_v = ["row_index", "target"]
     if spec.kind == "prior":
         rate = fit.agg(F.avg(col(target).cast("double"))).first()[0]
         v = valid.select("row_index", F.lit(rate).alias("prediction"))
-        t = test.select("row_index", F.lit(rate).alias("prediction"))
+        t = test.select("row_index", F.lit(rate).alias("prediction")) if test is not None else None
         return FoldFit(fold, v, t, None, [], seconds=time.time() - t0)
     pre = fit_preprocessing(fit, features, threshold)
     if spec.kind == "logistic":
-        n = fit.count()
-
-        def matrix(df: DataFrame, keep: list[str]) -> DataFrame:
-            return df.select(*[col(k) for k in keep], array_to_vector(onehot_array(pre.on(df))).alias("features"))
-
-        fx = matrix(fit.withColumn("label", col(target).cast("double")), ["label"])
-        lr = LogisticRegression(
-            regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=spec.params.get("maxIter", 1000), tol=1e-6,
-        )
-        model = lr.fit(fx)
-        prob = vector_to_array(F.col("probability"))[1]
-        v = model.transform(matrix(valid, ["row_index"])).select("row_index", prob.alias("prediction"))
-        t = model.transform(matrix(test, ["row_index"])).select("row_index", prob.alias("prediction"))
+        fx = _feature_vectors(fit.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
+        model = _logistic(fx, fit.count(), spec)
+        v = predict(valid, pre, model, spec)
+        t = predict(test, pre, model, spec) if test is not None else None
         names = pre.numeric + [f"{c}={v_}" for c in pre.categorical for v_ in pre.vocab[c]]
-        return FoldFit(fold, v, t, model, names, seconds=time.time() - t0)
+        return FoldFit(fold, v, t, model, names, seconds=time.time() - t0, preprocessing=pre)
     cap = rounds if rounds is not None else spec.round_cap
 
-    def trees_matrix(df: DataFrame, keep: list[str]) -> DataFrame:
-        cols, _, _ = tree_columns(pre.on(df), spec.categories)
-        return _assemble(df, cols, keep)
-
     _, names, arity = tree_columns(pre, spec.categories)
-    fx = trees_matrix(fit.withColumn("label", col(target).cast("double")), ["label"])
+    fx = _feature_vectors(fit.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
     gbt = GBTClassifier(maxIter=cap, maxBins=max(32, arity), seed=seed, **spec.params)
     model = gbt.fit(fx)
-    vm = materialize(_margins(model, trees_matrix(valid, keep_v), keep_v), "margins")
+    vm = materialize(_margins(model, _feature_vectors(valid, pre, spec, keep_v), keep_v), "margins")
     best, run, best_auc = _stopping(vm, len(model.trees), spec.patience, cap)
     v = vm.select("row_index", _prob_at(best).alias("prediction"))
-    t = _margins(model, trees_matrix(test, ["row_index"]), ["row_index"]).select(
-        "row_index", _prob_at(best).alias("prediction")
-    )
-    return FoldFit(fold, v, t, model, names, best, run, best_auc, time.time() - t0)
+    t = predict(test, pre, model, spec, best) if test is not None else None
+    return FoldFit(fold, v, t, model, names, best, run, best_auc, time.time() - t0, pre)
 
 
 def cross_validate(
     train: DataFrame,
-    test: DataFrame,
+    test: DataFrame | None,
     folds: DataFrame,
     id_column: str,
     target: str,
@@ -265,10 +289,13 @@ def cross_validate(
     seed: int = 42,
     k: int = 5,
     parallelism: int = 5,
+    with_all_rows: bool = False,
 ) -> CrossValidation:
     """k-fold cross-validation over stored folds (matched to train by row_index).
 
-    ``train`` and ``test`` carry ``row_index``; the id and target are never features.
+    ``train`` and ``test`` (which may be left out) carry ``row_index``; the id and target are never
+    features. ``with_all_rows`` fits one more model on every row, with the median of the folds' best
+    rounds.
     """
     spec = preset(model)
     t0 = time.time()
@@ -278,9 +305,9 @@ def cross_validate(
     base = materialize(base, "cv-rows")
     joined, names = build_features(base, features, feature_version, keep=["row_index", id_column, target, "_fold"])
     joined = materialize(joined.withColumn("target", col(target).cast("tinyint")), "cv-features")
-    te, _ = build_features(test, features, feature_version, keep=["row_index", id_column])
-    te = materialize(te, "cv-test")
-
+    te = None
+    if test is not None:
+        te = materialize(build_features(test, features, feature_version, keep=["row_index", id_column])[0], "cv-test")
 
     def one(f: int) -> FoldFit:
         fit_rows = joined.where(F.col("_fold") != f)
@@ -291,6 +318,10 @@ def cross_validate(
     # scheduler overlap them, as MLlib's CrossValidator does with its ``parallelism``.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         fits: list[FoldFit] = list(pool.map(one, range(k)))
+    all_rows = None
+    if with_all_rows and spec.kind != "prior":
+        best = [ff.best_iteration for ff in fits if ff.best_iteration is not None]
+        all_rows = fit_full(joined, names, target, model, max(1, int(median(best))) if best else None, seed)
     train_seconds = time.time() - t0
     t1 = time.time()
     valid_all = fits[0].valid
@@ -301,10 +332,11 @@ def cross_validate(
         .join(valid_all, "row_index"),
         "oof",
     )
-    test_all = fits[0].test.withColumn("_k", F.lit(0))
-    for i, ff in enumerate(fits[1:], start=1):
-        test_all = test_all.unionByName(ff.test.withColumn("_k", F.lit(i)))
-    test_pred = materialize(average_fold_predictions(test_all, te.select("row_index", col(id_column).alias("id"))), "test-predictions")
+    test_pred = None
+    if te is not None:
+        test_all = reduce(DataFrame.unionByName, [ff.test for ff in fits])
+        ids = te.select("row_index", col(id_column).alias("id"))
+        test_pred = materialize(average_fold_predictions(test_all, ids), "test-predictions")
     inference_seconds = time.time() - t1
     scores = auc_by(
         oof.select(F.col("fold").cast("int").alias("_scope"), "prediction", "target").unionByName(
@@ -329,6 +361,7 @@ def cross_validate(
     return CrossValidation(
         model, feature_version, oof, test_pred, fits,
         [by_scope.get(f) for f in range(k)], by_scope.get(-1), importances, train_seconds, inference_seconds,
+        all_rows,
     )
 
 
@@ -351,21 +384,17 @@ def prior_predictions(train: DataFrame, folds: DataFrame, target: str) -> DataFr
     return joined.join(F.broadcast(rates), "fold").select("row_index", "id", "fold", "target", "prediction")
 
 
-def fit_full(rows: DataFrame, features: list[str], target: str, model: str, rounds: int, seed: int = 42):
-    """The all-rows model of a tree or logistic plan (preprocessing fitted on every row);
-    None for the prior baseline, which has no model."""
+def fit_full(
+    rows: DataFrame, features: list[str], target: str, model: str, rounds: int | None = None, seed: int = 42
+) -> FullFit:
+    """A logistic or tree model and its preprocessing, fitted on every row; trees take ``rounds`` rounds."""
     spec = preset(model)
     if spec.kind == "prior":
-        return None
+        raise ValueError("the prior baseline has no model")
     pre = fit_preprocessing(rows, features)
-    labelled = rows.withColumn("label", col(target).cast("double"))
+    vectors = _feature_vectors(rows.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
     if spec.kind == "logistic":
-        fx = labelled.select("label", array_to_vector(onehot_array(pre.on(rows))).alias("features"))
-        n = fx.count()
-        lr = LogisticRegression(
-            regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, maxIter=spec.params.get("maxIter", 1000)
-        )
-        return lr.fit(fx)
-    cols, _, arity = tree_columns(pre.on(rows), spec.categories)
-    fx = _assemble(labelled, cols, ["label"])
-    return GBTClassifier(maxIter=rounds, maxBins=max(32, arity), seed=seed, **spec.params).fit(fx)
+        return FullFit(_logistic(vectors, rows.count(), spec), pre, None)
+    arity = tree_columns(pre, spec.categories)[2]
+    trees = GBTClassifier(maxIter=rounds, maxBins=max(32, arity), seed=seed, **spec.params).fit(vectors)
+    return FullFit(trees, pre, rounds)

@@ -7,6 +7,8 @@ default 0) and apply the fit to every train and test row; their output is long,
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 
 from leakproof.operators import features as feat
 from leakproof.operators import folds as fold_ops
-from leakproof.operators import training
+from leakproof.operators.adversarial import tell_apart
+from leakproof.operators import saved_runs, training
 from leakproof.operators.ledger import refit_rounds
 from leakproof.operators.metrics import probability_checks
 from leakproof.operators.profile import is_stat_numeric
 from leakproof.plans import data
-from leakproof.session import scratch_path
+from leakproof.session import materialize, scratch_path
 from leakproof.sources import sinks
 from leakproof.sources.tables import table_path
 
@@ -186,12 +189,18 @@ def assemble_features(spark: SparkSession, root: str, fold: int = 0) -> DataFram
 # --- training -----------------------------------------------------------------------------
 
 
-def _cv(spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None, folds: DataFrame | None = None):
+def _cv(
+    spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None,
+    folds: DataFrame | None = None, with_all_rows: bool = False,
+):
     r, tr, te = _sides(spark, root)
+    # A number typed otherwise on one side would be another category there (5, 5.0).
+    widen = {c: F.col(c).cast(t) for c, t in _widen(tr, te, list(r.features)).items()}
+    tr, te = tr.withColumns(widen), te.withColumns(widen)
     folds = folds or _stored_folds(spark, root)
     fold_ops.assert_folds_match(tr, folds, r.id, r.target)
     _check_folds(folds, tr)
-    return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds)
+    return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds, with_all_rows=with_all_rows)
 
 
 def prior_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -234,22 +243,46 @@ def feature_importance(spark: SparkSession, root: str, model: str = "lightgbm")
     return _cv(spark, root, model).importances.orderBy("fold", "feature")
 
 
+def adversarial_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How well test rows can be told from train rows, and by which features."""
+    r, tr, te = _sides(spark, root)
+    return tell_apart(tr, te, list(r.features), r.id)
+
+
+def compare_validation_schemes(
+    spark: SparkSession, root: str, model: str = "logistic", out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate one model under the stored folds, under folds that keep equal feature rows
+    together and under blocks of ids. A score that falls under the other two was flattered by
+    duplicates or by the order of ids. The new fold tables are kept in ``out_dir``."""
+    out = out_dir or scratch_path(spark, "validation-schemes")
+    r = data.roles(spark, root)
+    features = list(r.features)
+    tr = data.load_train(spark, root, with_index=True)
+    stored = _stored_folds(spark, root)
+    fold_ops.assert_folds_match(tr, stored, r.id, r.target)
+    groups = materialize(fold_ops.with_feature_group(tr, features, r.id, r.target), "feature-groups")
+    schemes = {
+        "stratified": stored,
+        "grouped": sinks.write_table(fold_ops.grouped_folds(groups), table_path(out, "grouped_folds")),
+        "id_blocks": sinks.write_table(fold_ops.id_blocks(groups), table_path(out, "id_block_folds")),
+    }
+    rows = []
+    for scheme, folds in schemes.items():
+        _check_folds(folds, tr)
+        cv = training.cross_validate(tr, None, folds, r.id, r.target, features, model)
+        shared = fold_ops.rows_shared_between_folds(groups, folds)
+        rows.append((scheme, statistics.fmean(cv.fold_aucs), statistics.pstdev(cv.fold_aucs), cv.full_auc, shared))
+    return spark.createDataFrame(
+        rows, "scheme string, mean_fold_auc double, std_fold_auc double, full_oof_auc double, shared_rows bigint"
+    )
+
+
 def refit_full(spark: SparkSession, root: str) -> DataFrame:
     """Full-data rounds of each completed run with recorded best rounds."""
     return refit_rounds(data.raw(spark, root, data.LEDGER))
 
 
-def fit_full_model(spark: SparkSession, root: str, model: str, rounds: int, out_path: str, version: str = "raw_v1"):
-    """Fit the optional all-rows model for ``rounds`` rounds and save it at ``out_path``; it is
-    stored beside the fold models and never used for test predictions."""
-    r, tr, _ = _sides(spark, root)
-    rows, names = feat.build_features(tr, list(r.features), version, keep=["row_index", r.target])
-    fitted = training.fit_full(rows, names, r.target, model, rounds)
-    if fitted is not None:
-        fitted.write().save(out_path)
-    return fitted
-
-
 # --- experiments ---------------------------------------------------------------------------
 
 PLANS = [
@@ -304,9 +337,6 @@ def run_experiment(
     ``out_dir`` gets the tables of a study: ledger, out-of-fold and test predictions of all its runs,
     which the report and submission jobs read. Folds made there are used, else those under ``root``.
     """
-    import datetime as dt
-    import statistics
-
     out = out_dir.rstrip("/")
     ledger_path = table_path(out, data.LEDGER)
     oof_path, test_path = (f"{table_path(out, name)}/experiment_id=" for name in (data.OOF, data.TEST_PREDICTIONS))
@@ -323,15 +353,13 @@ def run_experiment(
     try:
         if model not in training.PRESETS:
             raise ModuleNotFoundError(f"model {model} is not available")
-        cv = _cv(spark, root, model, version, rounds, own_folds)
+        cv = _cv(spark, root, model, version, rounds, own_folds, with_all_rows=True)
         for side, rows in ((data.TRAIN, cv.oof), (data.TEST, cv.test)):
             _check_predictions(rows, data.raw(spark, root, side).count())
         run_dir = f"{out}/runs/{run_id}"
         oof = sinks.write_table(cv.oof, oof_path + run_id)
         test_pred = sinks.write_table(cv.test, test_path + run_id)
-        for f in cv.folds:
-            if f.model is not None:
-                f.model.write().save(f"{run_dir}/models/fold_{f.fold}")
+        saved_runs.save_run(spark, cv, list(data.roles(spark, root).features), run_dir)
         if cv.importances is not None:
             sinks.write_table(cv.importances, f"{run_dir}/feature_importance")
         aucs = cv.fold_aucs
@@ -378,13 +406,32 @@ def cross_validate_experiment(
     """One plan end to end; returns its out-of-fold rows as written."""
     out_dir = out_dir or scratch_path(spark, "experiment")
     known = _known_ledger(spark, root)
-    plan_id = next((p for p, m, v in PLANS if (m, v) == (model, version)), f"{model}_{version}")
-    oof, values = run_experiment(spark, root, out_dir, plan_id, model, version, known_ledger=known)
+    oof, values = run_experiment(spark, root, out_dir, _plan_id(model, version), model, version, known_ledger=known)
     if oof is None:
         raise RuntimeError(f"experiment failed: {values.get('error')}")
     return oof.select("row_index", "id", "fold", "target", "prediction").orderBy("row_index")
 
 
+def score_saved_run(
+    spark: SparkSession, root: str, model: str = "logistic", version: str = "raw_v1", out_dir: str | None = None
+) -> DataFrame:
+    """Train and save a run, then score the test table from the saved files alone, as a later batch
+    would. ``trained_prediction`` is what the run itself predicted."""
+    out = (out_dir or scratch_path(spark, "saved-run")).rstrip("/")
+    _, values = run_experiment(spark, root, out, _plan_id(model, version), model, version)
+    if values["status"] != "COMPLETE":
+        raise RuntimeError(f"experiment failed: {values['error']}")
+    run = values["experiment_id"]
+    test = data.load_test(spark, root, with_index=True)
+    scored = saved_runs.score_rows(test, f"{out}/runs/{run}", data.roles(spark, root).id)
+    trained = data.raw(spark, out, data.TEST_PREDICTIONS).where(F.col("experiment_id") == run)
+    return scored.join(trained.select("row_index", F.col("prediction").alias("trained_prediction")), "row_index")
+
+
+def _plan_id(model: str, version: str) -> str:
+    return next((p for p, m, v in PLANS if (m, v) == (model, version)), f"{model}_{version}")
+
+
 def run_all_baselines(
     spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = None, plans: list[tuple] = PLANS
 ) -> DataFrame:

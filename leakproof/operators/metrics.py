@@ -41,9 +41,9 @@ def probability_checks(preds: DataFrame, group: str, expected_rows: Column | int
 
 
 def score_counts(preds: DataFrame, group_cols: list[str], score: str = "prediction", label: str = "target") -> DataFrame:
-    """(group..., _s, _pos, _neg): positives and negatives per distinct score within a group."""
+    """(group..., _s, _n, _pos, _neg): rows, positives and negatives per distinct score within a group."""
     return preds.groupBy(*[col(g) for g in group_cols], col(score).alias("_s")).agg(
-        F.count_if(col(label) == 1).alias("_pos"), F.count_if(col(label) == 0).alias("_neg")
+        F.count("*").alias("_n"), F.count_if(col(label) == 1).alias("_pos"), F.count_if(col(label) == 0).alias("_neg")
     )
 
 
@@ -64,10 +64,15 @@ def auc_by(preds: DataFrame, group_cols: list[str], score: str = "prediction", l
 
 
 def roc_auc(oof: DataFrame, run_col: str = "experiment_id") -> DataFrame:
-    """Per run: rows, valid (every prediction finite in [0, 1]) and exact AUC (null if invalid)."""
-    checks = probability_checks(oof, run_col).select(run_col, "rows", "valid")
-    valid_runs = checks.where("valid").select(run_col)
-    aucs = auc_by(oof.join(valid_runs, run_col, "left_semi"), [run_col])
+    """Per run: rows, valid (every prediction finite in [0, 1]) and exact AUC (null if invalid).
+
+    The rows are read once, into the counts of each score.
+    """
+    counts = materialize(score_counts(oof, [run_col]), "score-counts")
+    checks = counts.groupBy(run_col).agg(
+        F.sum("_n").alias("rows"), (F.count_if(invalid_probability(F.col("_s"))) == 0).alias("valid")
+    )
+    aucs = auc_from_counts(counts.join(checks.where("valid"), run_col, "left_semi"), [run_col])
     return checks.join(aucs, run_col, "left").select(run_col, "rows", "valid", "auc").orderBy(run_col)
 
 
@@ -78,11 +83,15 @@ def cv_scores(oof: DataFrame, run_col: str = "experiment_id", k: int = 5) -> Dat
     The rows are read once into (run, fold, score) counts; the pooled counts are summed from
     those, and a run with an invalid score key is dropped from the counts.
     """
-    per_fold = score_counts(oof.withColumn("_scope", F.col("fold").cast("int")), [run_col, "_scope"])
+    per_fold = materialize(
+        score_counts(oof.withColumn("_scope", F.col("fold").cast("int")), [run_col, "_scope"]), "score-counts"
+    )
     bad = per_fold.where(invalid_probability(F.col("_s"))).select(run_col).distinct()
     good = per_fold.join(bad, run_col, "left_anti")
-    pooled = good.groupBy(run_col, "_s").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")).select(
-        run_col, F.lit(-1).alias("_scope"), "_s", "_pos", "_neg"
+    pooled = (
+        good.groupBy(run_col, "_s")
+        .agg(*[F.sum(n).alias(n) for n in ("_n", "_pos", "_neg")])
+        .withColumn("_scope", F.lit(-1))
     )
     aucs = auc_from_counts(good.unionByName(pooled), [run_col, "_scope"])
     wide = aucs.groupBy(run_col).agg(
@@ -92,7 +101,7 @@ def cv_scores(oof: DataFrame, run_col: str = "experiment_id", k: int = 5) -> Dat
     folds = F.array(*[F.col(f"fold_{f}_auc") for f in range(k)])
     mean = F.aggregate(folds, F.lit(0.0), lambda a, x: a + x) / k
     var = F.aggregate(folds, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / k
-    runs = oof.select(run_col).distinct()
+    runs = per_fold.select(run_col).distinct()
     return (
         runs.join(wide, run_col, "left")
         .select(

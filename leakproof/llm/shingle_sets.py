@@ -3,7 +3,8 @@
 Columns of the document by shingle matrix are dealt into blocks by their hash. Two sets whose
 Jaccard similarity is 0.9 or more differ in a bounded number of shingles; with one block more
 than that bound, some block holds the same shingles of both. A block's content, hashed, is a
-signature: similar sets share one, and sets that aren't similar hardly ever do.
+signature: similar sets share one, and sets that aren't similar hardly ever do. The block that is
+the same may be an empty one, so sets with few filled blocks get some single shingles as well.
 """
 
 from __future__ import annotations
@@ -58,13 +59,14 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Signatures of all sets and the set each belongs to.
 
     The larger of two similar sets decides on the blocks, so a set is cut for its own size class
-    and for each class that a similar larger set can be in.
+    and for each class that a similar larger set can be in. The shingles of a set must be sorted.
     """
     sizes = np.diff(offsets)
     own = np.searchsorted(SIZE_BOUNDS, sizes)
     last = np.searchsorted(SIZE_BOUNDS, sizes * WHOLE // SHARE)
     text_of = owners(offsets)
     out, sets = [], []
+    sparse = np.zeros(len(sizes), bool)
     for step in range(int((last - own).max(initial=0)) + 1):
         level = own + step
         used = np.flatnonzero((level <= last) & (sizes > 0))
@@ -72,7 +74,8 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             continue
         # |A| + |B| is at most twice the class's bound, and a tenth over 1.9 of it can differ.
         differ = 2 * SIZE_BOUNDS[level] * (WHOLE - SHARE) // (WHOLE + SHARE)
-        blocks = (differ + 1).astype(np.uint64)
+        # An eighth more blocks than needed make up for the empty ones of nearly all sets.
+        blocks = (differ + differ // 8 + 1).astype(np.uint64)
         take = np.isin(text_of, used) if len(used) < len(sizes) else slice(None)
         text, h = text_of[take], hashes[take]
         block = mix(h ^ np.uint64(0x5851F42D4C957F2D)) % blocks[text]
@@ -84,6 +87,13 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         text, block = text[order][cuts], block[order][cuts]
         out.append(mix(mix(total ^ block) + level[text].astype(np.uint64)))
         sets.append(text)
+        sparse[used] |= np.bincount(text, minlength=len(sizes))[used] <= differ[used]
     if not out:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
+    # All filled blocks of these can differ. Of n shingles, a similar set has all but n - ceil(0.9 n),
+    # so the least shingle that both have is among the first n - ceil(0.9 n) + 1 of either.
+    first = sizes + (-sizes * SHARE // WHOLE) + 1
+    least = np.flatnonzero(sparse[text_of] & (np.arange(len(hashes)) - offsets[text_of] < first[text_of]))
+    out.append(mix(hashes[least]))
+    sets.append(text_of[least])
     return np.concatenate(out), np.concatenate(sets)

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from leakproof.llm import jaccard_join
 from leakproof.llm.components import components
+from leakproof.llm.shingle_sets import signatures
 
 
 def shingles(text):
@@ -48,6 +50,15 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert got == direct(rows)
 
 
+def test_similar_sets_share_a_signature_though_their_equal_block_is_empty():
+    rng = np.random.default_rng(6)
+    for _ in range(3000):
+        larger = rng.integers(1 << 63, size=10).astype(np.uint64)
+        pair = np.concatenate([np.sort(larger), np.sort(larger[1:])])
+        found, sets = signatures(pair, np.array([0, 10, 19]))
+        assert np.intersect1d(found[sets == 0], found[sets == 1]).size
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b"), (4, "A b c D")], "doc_id long, text string")
     got = {tuple(r) for r in jaccard_join.similarity_components(docs).collect()}

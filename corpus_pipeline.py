@@ -31,8 +31,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each similarity group."""
-    first = similarity_components(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
+    """The first document of each group of near copies: four fifths of their 5-word shingles are shared."""
+    first = similarity_components(docs, words=5, similarity=0.8).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
     return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
 
 

@@ -1,4 +1,4 @@
-"""Groups of documents whose 3-word shingle sets are 90 % alike, with no link lost.
+"""Groups of documents whose sets of word shingles are alike, with no link lost.
 
 The join is a product of the sparse document by shingle matrix with itself, kept to the parts
 that can matter. Signatures of column blocks (see shingle_sets) first split the documents into
@@ -10,6 +10,7 @@ document at a time, and size bounds discard the pairs that can't reach the thres
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leakproof.llm.components import components
 from leakproof.llm.keys import documents_by_id, original_id
-from leakproof.llm.shingle_sets import SHARE, WHOLE, set_digests, shingle_sets, signatures
+from leakproof.llm.shingle_sets import set_digests, shingle_sets, signatures
 from leakproof.llm.text_arrays import blocks, flat, mix, owners
 from leakproof.session import materialize
 
@@ -41,18 +42,18 @@ def _hubs(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return key, doc, doc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else doc
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], words: int, share: int, whole: int) -> Iterator[pa.RecordBatch]:
     """Signatures of each set, once a block of texts; who shares one there is an edge already.
 
     Rows with size -1 are signatures and with -2 edges (doc_id, other); others give a document's
     set size and, in ``other``, the set's digest.
     """
     for block in blocks(batches):
-        hashes, offsets = shingle_sets(*flat(block.column("text")))
+        hashes, offsets = shingle_sets(*flat(block.column("text")), words)
         ids, sizes = block.column("doc_id").to_numpy(), np.diff(offsets)
         spread = mix(ids.view(np.uint64))
         yield _rows(spread, ids, set_digests(hashes, offsets).view(np.int64), sizes)
-        found, sets = signatures(hashes, offsets)
+        found, sets = signatures(hashes, offsets, share, whole)
         key, doc, hub = _hubs(found, ids[sets])
         first = doc == hub
         yield _rows(key[first], doc[first], doc[first], np.full(int(first.sum()), -1))
@@ -75,9 +76,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(edges[0].view(np.uint64), edges[0], edges[1], np.full(edges.shape[1], -2))
 
 
-def _cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        hashes, offsets = shingle_sets(*flat(block.column("text")))
+        hashes, offsets = shingle_sets(*flat(block.column("text")), words)
         sets = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
             [*(block.column(c) for c in ("family", "blocks", "doc_id")), pa.array(sets, pa.binary())],
@@ -85,8 +86,8 @@ def _cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first set of its group: groups are joined by links of enough similarity.
+def similar_groups(sets: list[np.ndarray], share: int, whole: int) -> np.ndarray:
+    """For each set, the first set of its group: groups are joined by links of ``share / whole`` or more.
 
     A set is multiplied with those that no group has yet, so links inside a group cost nothing.
     """
@@ -113,8 +114,8 @@ def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
             until = np.cumsum(length)
             at = np.repeat(start[own] - until + length, length) + np.arange(until[-1] if len(own) else 0)
             shared = np.bincount(by_column[at], minlength=len(sets))
-            fits = free & (WHOLE * np.minimum(sizes, sizes[x]) >= SHARE * np.maximum(sizes, sizes[x]))
-            linked = np.flatnonzero(fits & (WHOLE * shared >= SHARE * (sizes + sizes[x] - shared)))
+            fits = free & (whole * np.minimum(sizes, sizes[x]) >= share * np.maximum(sizes, sizes[x]))
+            linked = np.flatnonzero(fits & (whole * shared >= share * (sizes + sizes[x] - shared)))
             group[linked], free[linked] = seed, False
             waiting += linked.tolist()
             if (left := int(free.sum())) < built // 2:
@@ -122,11 +123,11 @@ def similar_groups(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _multiply(batches: Iterator[pa.RecordBatch], share: int, whole: int) -> Iterator[pa.RecordBatch]:
     """Links that hold each group together, for every family or pair of blocks in the partition."""
 
     def links(docs: list[int], sets: list[bytes]) -> pa.RecordBatch:
-        group, ids = similar_groups([np.frombuffer(s, np.uint64) for s in sets]), np.array(docs, np.int64)
+        group, ids = similar_groups([np.frombuffer(s, np.uint64) for s in sets], share, whole), np.array(docs, np.int64)
         other = np.flatnonzero(group != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[group[other]])], names=["a", "b"])
 
@@ -143,14 +144,16 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(docs, sets)
 
 
-def similarity_components(docs: DataFrame) -> DataFrame:
+def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> DataFrame:
     """(doc_id, n_shingles, component_id) for ``docs`` (doc_id, text).
 
-    component_id is the least doc_id that links of 90 % similarity lead to. A text without words
-    has an empty set and links with nothing. One row per doc_id (see keys.documents_by_id).
+    component_id is the least doc_id that links lead to: pairs whose sets of ``words``-word shingles
+    have a Jaccard similarity of ``similarity`` or more. A text without words has an empty set and
+    links with nothing. One row per doc_id (see keys.documents_by_id).
     """
+    share, whole = Fraction(str(similarity)).as_integer_ratio()
     docs = documents_by_id(docs)
-    signed = docs.mapInArrow(_sign, _ROW).repartition("key").mapInArrow(_meet, _ROW)
+    signed = docs.mapInArrow(lambda rows: _sign(rows, words, share, whole), _ROW).repartition("key").mapInArrow(_meet, _ROW)
     signed = materialize(signed.drop("key"), "signatures")
 
     # Equal sets count as one document, the first: all copies share its group.
@@ -167,14 +170,14 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     cuts = members.groupBy("family").agg(F.expr(f"sum(size) div {BLOCK_SHINGLES} + 1").alias("blocks"))
     members = members.join(cuts, "family").select("doc_id", "family", "blocks")
     sets = docs.join(members.hint("shuffle_hash"), "doc_id").select("family", "blocks", "doc_id", "text")
-    sets = sets.mapInArrow(_cut_sets, "family long, blocks long, doc_id long, shingles binary")
+    sets = sets.mapInArrow(lambda rows: _cut_sets(rows, words), "family long, blocks long, doc_id long, shingles binary")
     # A block of a large family meets each other block once: one copy of a row for each.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))
     pairs = sets.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0).cast("long")))))
     pairs = pairs.select("family", F.least("other", own).alias("x"), F.greatest("other", own).alias("y"), "doc_id", "shingles")
     pairs = pairs.repartition("family", "x", "y").sortWithinPartitions("family", "x", "y")
-    linked = components(pairs.mapInArrow(_multiply, "a long, b long"))
+    linked = components(pairs.mapInArrow(lambda rows: _multiply(rows, share, whole), "a long, b long"))
 
     linked = linked.select(F.col("node").alias("first"), "component")
     return classes.join(linked, "first", "left").select(

@@ -1,7 +1,7 @@
-"""Sets of 3-word shingles, and signatures that two similar sets can't help sharing.
+"""Sets of word shingles, and signatures that two similar sets can't help sharing.
 
 Columns of the document by shingle matrix are dealt into blocks by their hash. Two sets whose
-Jaccard similarity is 0.9 or more differ in a bounded number of shingles; with one block more
+Jaccard similarity reaches a limit differ in a bounded number of shingles; with one block more
 than that bound, some block holds the same shingles of both. A block's content, hashed, is a
 signature: similar sets share one, and sets that aren't similar hardly ever do. The block that is
 the same may be an empty one, so sets with few filled blocks get some single shingles as well.
@@ -13,12 +13,10 @@ import numpy as np
 
 from leakproof.llm.text_arrays import Spans, byte_spans, lower_ascii, mix, owners, words
 
-#: Similarity as a ratio of whole numbers.
-SHARE, WHOLE = 90, 100
 _GROWTH = 1.08
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted, and each text's offset among them.
 
     Words are lower-cased (A-Z). A text of fewer words than a shingle has one, all its words.
@@ -55,15 +53,15 @@ def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return Spans(hashes)(offsets[:-1], offsets[1:])
 
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the set each belongs to.
+def signatures(hashes: np.ndarray, offsets: np.ndarray, share: int, whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all sets and the set each belongs to, for a similarity of ``share / whole``.
 
     The larger of two similar sets decides on the blocks, so a set is cut for its own size class
     and for each class that a similar larger set can be in. The shingles of a set must be sorted.
     """
     sizes = np.diff(offsets)
     own = np.searchsorted(SIZE_BOUNDS, sizes)
-    last = np.searchsorted(SIZE_BOUNDS, sizes * WHOLE // SHARE)
+    last = np.searchsorted(SIZE_BOUNDS, sizes * whole // share)
     text_of = owners(offsets)
     out, sets = [], []
     sparse = np.zeros(len(sizes), bool)
@@ -72,8 +70,8 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         used = np.flatnonzero((level <= last) & (sizes > 0))
         if not len(used):
             continue
-        # |A| + |B| is at most twice the class's bound, and a tenth over 1.9 of it can differ.
-        differ = 2 * SIZE_BOUNDS[level] * (WHOLE - SHARE) // (WHOLE + SHARE)
+        # |A| + |B| is at most twice the class's bound; (1 - t) / (1 + t) of it can differ at similarity t.
+        differ = 2 * SIZE_BOUNDS[level] * (whole - share) // (whole + share)
         # An eighth more blocks than needed make up for the empty ones of nearly all sets.
         blocks = (differ + differ // 8 + 1).astype(np.uint64)
         take = np.isin(text_of, used) if len(used) < len(sizes) else slice(None)
@@ -90,9 +88,9 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         sparse[used] |= np.bincount(text, minlength=len(sizes))[used] <= differ[used]
     if not out:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    # All filled blocks of these can differ. Of n shingles, a similar set has all but n - ceil(0.9 n),
-    # so the least shingle that both have is among the first n - ceil(0.9 n) + 1 of either.
-    first = sizes + (-sizes * SHARE // WHOLE) + 1
+    # All filled blocks of these can differ. Of n shingles, a similar set has all but n - ceil(t n),
+    # so the least shingle that both have is among the first n - ceil(t n) + 1 of either.
+    first = sizes + (-sizes * share // whole) + 1
     least = np.flatnonzero(sparse[text_of] & (np.arange(len(hashes)) - offsets[text_of] < first[text_of]))
     out.append(mix(hashes[least]))
     sets.append(text_of[least])

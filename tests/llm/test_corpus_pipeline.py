@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, run
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,10 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert kept == [{1, 2, 3, 6, 7, 8}, {1, 2, 6, 7, 8}, {1, 2, 6, 8}, {1, 2, 6}, {1, 2, 6}]
     result = run(spark, str(tmp_path))
     assert ids(result) == {1, 2, 6} and result.where(F.col("n_tokens") < 50).count() == 0
+
+
+def test_near_copies_with_a_few_changed_words_are_one_group(spark):
+    words = [f"w{k}" for k in range(200)]
+    changed = [f"new{k}" if k in (50, 100, 150) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in keep_one_of_each_group(spark, docs, "").collect()] == [1]

@@ -10,18 +10,18 @@ from leakproof.llm.components import components
 from leakproof.llm.shingle_sets import signatures
 
 
-def shingles(text):
+def shingles(text, size=3):
     words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def direct(rows: list[tuple]) -> dict:
-    sets = {doc: shingles(text) for doc, text in rows}
+def direct(rows: list[tuple], size: int = 3, percent: int = 90) -> dict:
+    sets = {doc: shingles(text, size) for doc, text in rows}
     group = {doc: doc for doc in sets}
     for _ in sets:
         for a, x in sets.items():
             for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 90 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
     return {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
@@ -50,12 +50,19 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert got == direct(rows)
 
 
+def test_groups_at_another_size_and_similarity(spark):
+    rows = corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r[0]: (r[1], r[2]) for r in jaccard_join.similarity_components(docs, words=5, similarity=0.8).collect()}
+    assert got == direct(rows, 5, 80) != direct(rows, 5, 90)
+
+
 def test_similar_sets_share_a_signature_though_their_equal_block_is_empty():
     rng = np.random.default_rng(6)
     for _ in range(3000):
         larger = rng.integers(1 << 63, size=10).astype(np.uint64)
         pair = np.concatenate([np.sort(larger), np.sort(larger[1:])])
-        found, sets = signatures(pair, np.array([0, 10, 19]))
+        found, sets = signatures(pair, np.array([0, 10, 19]), 9, 10)
         assert np.intersect1d(found[sets == 0], found[sets == 1]).size
 
 

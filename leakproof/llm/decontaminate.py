@@ -1,8 +1,9 @@
 """Find benchmark questions in documents, also when their numbers, names and units were changed.
 
 Texts are turned into templates: numbers, capitalised words and units become typed placeholders.
-Windows of the benchmark's templates are looked up in every document's; where enough windows of
-a question are found, the words behind its placeholders must have been replaced consistently,
+Windows of the benchmark's templates are looked up in every document's, and so are windows of the
+plain lower-cased words, as names can't be told in text of another case. Where enough windows of a
+question are found close together, the words behind its placeholders must have been replaced consistently,
 each by one other word throughout, or the match is chance.
 """
 
@@ -12,13 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakproof.llm.text_arrays import Spans, blocks, byte_spans, flat, lower_ascii, owners, words
+from leakproof.llm.text_arrays import Spans, blocks, byte_spans, flat, owners, words
 
-WINDOW = 12
-#: A question of fewer template words can't be told from chance and is never found.
+#: Window sizes in words. A question gets the largest up to a third of its length, so that one
+#: changed word leaves half of its windows.
+SIZES = np.array([2, 3, 5, 8, 12])
+#: A question of fewer template words can't be told from chance and is never found;
+#: nor is one of which a document holds fewer words.
 LEAST_WORDS = 5
 #: Share of a question's windows that a document must hold.
 COVERAGE = 0.5
@@ -44,18 +49,24 @@ def _hashes_of(strings: list[str]) -> np.ndarray:
     return np.sort(byte_spans(data)(offsets[:-1], offsets[1:]))
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of letters and digits. A point or comma between digits belongs to the number."""
+    joined = data.copy()
+    if len(data) > 2:
+        inner = _DIGIT[data[:-2]] & _DIGIT[data[2:]] & ((data[1:-1] == 44) | (data[1:-1] == 46))
+        joined[1:-1][inner] = 48
+    return words(joined, offsets, _BREAK)
+
+
 class Templates:
     """The words of some texts, and what their templates hold in their places."""
 
     def __init__(self, texts: pa.Array):
         data, text_offsets = flat(texts)
-        # A point or comma between digits belongs to the number.
-        joined = data.copy()
-        if len(data) > 2:
-            inner = _DIGIT[data[:-2]] & _DIGIT[data[2:]] & ((data[1:-1] == 44) | (data[1:-1] == 46))
-            joined[1:-1][inner] = 48
-        starts, ends, self.offsets = words(joined, text_offsets, _BREAK)
-        self.raw = byte_spans(lower_ascii(data))(starts, ends)
+        starts, _, self.offsets = _words(data, text_offsets)
+        # Lower case can take more or fewer bytes, but the words stay the same in number.
+        lower, lower_offsets = flat(pc.utf8_lower(texts))
+        self.raw = byte_spans(lower)(*_words(lower, lower_offsets)[:2])
         kind = np.zeros(len(starts), np.uint64)
         if len(starts):
             kind[_CAPITAL[data[starts]]] = _NAME
@@ -66,6 +77,12 @@ class Templates:
         self.slot = kind > 0
         self.values = np.where(self.slot, kind, self.raw)
 
+    def plain_windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of each window of lower-cased words that lies in one text."""
+        text, n = owners(self.offsets), max(0, len(self.raw) - size + 1)
+        start = np.flatnonzero(text[:n] == text[size - 1 :][:n])
+        return start, Spans(self.raw)(start, start + size)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of each window that lies in one text and is words for a third at least."""
         n = len(self.values) - size + 1
@@ -77,60 +94,85 @@ class Templates:
 
 
 class Index:
-    """The benchmark's template windows, by size, sorted by hash."""
+    """The benchmark's windows, by size, sorted by hash: those of templates and of plain words."""
 
     def __init__(self, texts: pa.Array):
         self.items = Templates(texts)
-        length = np.diff(self.items.offsets)
-        self.size = np.where(length >= LEAST_WORDS, np.minimum(length, WINDOW), 0)
-        self.n_windows = np.zeros(len(length), np.int64)
+        self.length = np.diff(self.items.offsets)
+        fitting = SIZES[np.maximum(np.searchsorted(SIZES, (self.length + 1) // 3, "right") - 1, 0)]
+        self.size = np.where(self.length >= LEAST_WORDS, fitting, 0)
+        self.n_windows = np.zeros(len(self.length), np.int64)
         self.by_size = {}
         item_of = owners(self.items.offsets)
         for size in np.unique(self.size[self.size > 0]).tolist():
             start, hashes = self.items.windows(size)
             own = self.size[item_of[start]] == size
             start, hashes = start[own], hashes[own]
-            self.n_windows += np.bincount(item_of[start], minlength=len(length))
-            order = np.argsort(hashes)
-            likely = np.zeros(1 << 20, bool)
-            likely[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-            self.by_size[size] = hashes[order], start[order], item_of[start[order]], likely
-
-    def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, bool]]:
+            self.n_windows += np.bincount(item_of[start], minlength=len(self.length))
+            plain = Spans(self.items.raw)(start, start + size)
+            self.by_size[size] = [self._table(h, start, item_of[start]) for h in (hashes, plain)]
+
+    @staticmethod
+    def _table(hashes: np.ndarray, start: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.argsort(hashes)
+        likely = np.zeros(1 << 20, bool)
+        likely[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+        return hashes[order], start[order], item[order], likely
+
+    def find(self, texts: pa.Array) -> list[tuple[int, int, float, bool]]:
         """(text, item, share of the item's windows found, whether it is a verbatim copy)."""
-        docs = Templates(texts)
-        doc_of = owners(docs.offsets)
-        for size, (hashes, starts, items, likely) in self.by_size.items():
-            at, found = docs.windows(size)
-            k = np.flatnonzero(likely[(found & np.uint64((1 << 20) - 1)).astype(np.int64)])
-            at, found = at[k], found[k]
-            low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
-            count = high - low
-            at = np.repeat(at, count)
-            hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))
-            item, start = items[hit], starts[hit]
-            order = np.lexsort((start, item, doc_of[at]))
-            at, item, start = at[order], item[order], start[order]
-            doc = doc_of[at]
-            cuts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]))) if len(at) else []
-            for a, b in zip(cuts, np.append(cuts[1:], len(at))):
-                share = len(np.unique(start[a:b])) / self.n_windows[item[a]]
-                if share >= COVERAGE:
-                    same = self._replaced(docs, at[a:b], start[a:b], size)
-                    if same is not None:
-                        yield int(doc[a]), int(item[a]), float(share), same
-
-    def _replaced(self, docs: Templates, at: np.ndarray, start: np.ndarray, size: int) -> bool | None:
+        docs, best = Templates(texts), {}
+        for size, (templates, plain) in self.by_size.items():
+            for table, windows in ((templates, docs.windows(size)), (plain, docs.plain_windows(size))):
+                for doc, item, share, same in self._matches(docs, size, table, *windows):
+                    known = best.get((doc, item), (0.0, False))
+                    best[doc, item] = max(share, known[0]), same or known[1]
+        return [(*pair, *found) for pair, found in best.items()]
+
+    def _matches(
+        self, docs: Templates, size: int, table: tuple[np.ndarray, ...], at: np.ndarray, found: np.ndarray
+    ) -> Iterator[tuple[int, int, float, bool]]:
+        hashes, starts, items, likely = table
+        k = np.flatnonzero(likely[(found & np.uint64((1 << 20) - 1)).astype(np.int64)])
+        at, found = at[k], found[k]
+        low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+        count = high - low
+        at = np.repeat(at, count)
+        if not len(at):
+            return
+        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(at))
+        item, start, doc = items[hit], starts[hit], owners(docs.offsets)[at]
+        order = np.lexsort((at - start, item, doc))
+        at, item, start, doc = at[order], item[order], start[order], doc[order]
+        # Parts of one copy are shifted by less than a question's length against each other.
+        apart = np.diff(at - start) > self.length[item[1:]]
+        cuts = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | apart))
+        ends = np.append(cuts[1:], len(at))
+        enough = ends - cuts >= COVERAGE * self.n_windows[item[cuts]]
+        for a, b in zip(cuts[enough], ends[enough]):
+            own = np.unique(start[a:b])
+            share = len(own) / self.n_windows[item[a]]
+            if share >= COVERAGE and len(np.unique(own[:, None] + np.arange(size))) >= LEAST_WORDS:
+                same = self._replaced(docs, int(doc[a]), int(item[a]), at[a:b], start[a:b], size)
+                if same is not None:
+                    yield int(doc[a]), int(item[a]), float(share), same
+
+    def _replaced(self, docs: Templates, doc: int, item: int, at: np.ndarray, start: np.ndarray, size: int) -> bool | None:
         """Whether all words behind placeholders are the same; None if they changed inconsistently.
 
         A document may hold the question several times: each distance between document and
-        question is one copy, and one consistent copy is enough.
+        question is one copy, and one consistent copy is enough. Words next to the windows found
+        count as well, as far as they fit the template.
         """
         verdict = None
         for shift in np.unique(at - start):
             own = start[at - start == shift]
-            place = np.unique(own[:, None] + np.arange(size))
-            place = place[self.items.slot[place]]
+            first = max(self.items.offsets[item], docs.offsets[doc] - shift)
+            place = np.arange(first, min(self.items.offsets[item + 1], docs.offsets[doc + 1] - shift))
+            fits = (self.items.raw[place] == docs.raw[place + shift]) | (self.items.values[place] == docs.values[place + shift])
+            run = np.cumsum(~fits)
+            fits &= np.isin(run, run[np.unique(own[:, None] + np.arange(size)) - first])
+            place = place[fits & self.items.slot[place]]
             asked, given = self.items.raw[place], docs.raw[place + shift]
             if (asked == given).all():
                 return True
@@ -160,7 +202,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], texts=texts, ids=ids) -> Iterator[pa.RecordBatch]:
             index = Index(pa.array(texts, pa.string()))
             for block in blocks(batches):
-                rows = list(index.find(block.column("text")))
+                rows = index.find(block.column("text"))
                 doc = block.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [

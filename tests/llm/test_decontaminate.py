@@ -36,9 +36,17 @@ def test_a_large_benchmark_takes_several_passes(spark, monkeypatch):
     assert search(spark, []) == []
 
 
-def test_a_short_question_is_one_window(spark):
+def test_copies_in_other_case_or_with_one_changed_word_are_found(spark):
+    short = "Which river runs through the old town of the Élan capital?"
+    copies = [QUESTION.lower(), QUESTION.upper(), short.lower(), short.replace("old", "new"), QUESTION.replace("left", "still")]
+    docs = spark.createDataFrame([(k, f"and so on: {c} and so on") for k, c in enumerate(copies)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, QUESTION), (2, short)], "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 2), (3, 2), (4, 1)]
+
+
+def test_a_short_question_is_found_in_any_case(spark):
     docs = spark.createDataFrame([(1, "so what colour is a clear sky today"), (2, "what colour")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "What colour is a clear sky?")], "item_id long, text string")
-    assert find_leaks(docs, items).count() == 0
+    assert [r["doc_id"] for r in find_leaks(docs, items).collect()] == [1]
     docs = spark.createDataFrame([(1, "so: What colour is a clear sky today")], "doc_id long, text string")
     assert find_leaks(docs, items).count() == 1

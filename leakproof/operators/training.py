@@ -5,10 +5,8 @@ For every fold f the preprocessing and the model are fitted on the rows of the o
 only; fold f's rows are predicted by that model, so each train row is predicted exactly once
 by a model that never saw it. Test rows are scored by all k fold models and averaged.
 
-Boosted trees are MLlib ``GBTClassifier`` fits. Early stopping is decided on validation AUC:
-the ensemble margin after each round is rebuilt from the individual trees (one projection
-per tree), the exact AUC of every round comes from one grouped prefix-sum job, and the model
-predicts with its first ``best_iteration`` trees. ``rounds_run`` = min(cap, best + patience).
+Boosted trees are grown by ``boosting``, which stops ``patience`` rounds after the best AUC on the held-out
+fold and predicts with the rounds up to the best one. ``rounds_run`` = min(cap, best + patience).
 """
 
 from __future__ import annotations
@@ -19,46 +17,41 @@ from dataclasses import dataclass, field
 from functools import reduce
 from statistics import median
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.functions.columns import col
+from leakproof.operators.boosting import Ensemble, Growth, boost
 from leakproof.operators.features import FittedPreprocessing, build_features, fit_preprocessing
 from leakproof.operators.metrics import auc_by
+from leakproof.operators.target_means import target_means, with_target_means
 from leakproof.session import materialize
 
 
 @dataclass(frozen=True)
 class Preset:
-    """A model plan: how categories are encoded and the trainer's parameters."""
+    """A model plan: how categories are encoded and how it is trained."""
 
     name: str
     kind: str  # "prior", "logistic" or "trees"
     categories: str  # "onehot", "restricted", "string" or "ordinal"
-    params: dict = field(default_factory=dict)
+    growth: Growth | None = None
     round_cap: int = 0
     patience: int = 200
 
 
 PRESETS = {
     "dummy": Preset("dummy", "prior", "onehot"),
-    "logistic": Preset("logistic", "logistic", "onehot", {"maxIter": 1000}),
-    # Boosted trees on categories restricted to the fitting vocabulary (nominal splits).
-    "lightgbm": Preset(
-        "lightgbm", "trees", "restricted",
-        {"stepSize": 0.03, "maxDepth": 6, "minInstancesPerNode": 100, "featureSubsetStrategy": "0.9"},
-        5000,
-    ),
-    # Boosted trees on text categories with a missing marker (nominal splits).
-    "catboost": Preset("catboost", "trees", "string", {"stepSize": 0.03, "maxDepth": 8}, 1500),
-    # Boosted trees on ordinal category codes read as numbers.
-    "xgboost": Preset(
-        "xgboost", "trees", "ordinal",
-        {"stepSize": 0.03, "maxDepth": 7, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
-        5000,
-    ),
+    "logistic": Preset("logistic", "logistic", "onehot"),
+    # Categories restricted to the fitting vocabulary, split as sets of categories.
+    "lightgbm": Preset("lightgbm", "trees", "restricted", Growth(depth=6, min_rows=100, columns=0.9), 5000),
+    # Text categories with a missing marker, coded by the labels of earlier rows.
+    "catboost": Preset("catboost", "trees", "string", Growth(depth=8, l2=5.0), 1500),
+    # Ordinal category codes read as numbers.
+    "xgboost": Preset("xgboost", "trees", "ordinal", Growth(depth=7, min_curvature=10.0, rows=0.9, columns=0.9), 5000),
 }
 
 
@@ -78,7 +71,7 @@ def onehot_array(pre: FittedPreprocessing) -> Column:
         width = len(pre.vocab[c])
         slot = pre.slot(c)
         parts.append(
-            F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i, s=slot: F.when(i == s, 1.0).otherwise(0.0))
+            F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(i == slot, 1.0).otherwise(0.0))
             if width > 0
             else F.array().cast("array<double>")
         )
@@ -87,38 +80,80 @@ def onehot_array(pre: FittedPreprocessing) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-def tree_columns(pre: FittedPreprocessing, categories: str) -> tuple[list[Column], list[str], int]:
-    """Feature columns for trees (numerics filled below the fitting minimum, categories as
-    indices), their source names and the largest category arity."""
-    cols, names, arity = [], [], 2
-    for c in pre.numeric:
-        cols.append(pre.sentinel_filled(c).alias(f"_f{len(cols)}"))
-        names.append(c)
-    for c in pre.categorical:
-        if categories == "ordinal":
-            cols.append(pre.code(c).cast("double").alias(f"_f{len(cols)}"))
-        else:
-            if categories == "restricted":
-                expr, k = pre.restricted_index(c), len(pre.raw_vocab[c]) + 1
-            else:
-                expr, k = pre.string_index(c), len(pre.vocab[c]) + 1
-            k = max(k, 2)
-            arity = max(arity, k)
-            meta = {"ml_attr": {"type": "nominal", "num_vals": k, "name": f"_f{len(cols)}"}}
-            cols.append(expr.alias(f"_f{len(cols)}", metadata=meta))
-        names.append(c)
-    return cols, names, arity
-
-
-def assemble(df: DataFrame, cols: list[Column], keep: list[str]) -> DataFrame:
-    """``keep`` and the vector ``features`` of the columns that ``tree_columns`` gives."""
-    from pyspark.ml.feature import VectorAssembler
-
-    wide = df.select(*[col(k) for k in keep], *cols)
-    inputs = [c for c in wide.columns if c.startswith("_f")]
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(wide).select(
-        *[col(k) for k in keep], "features"
-    )
+def sparse_vectors(df: DataFrame, pre: FittedPreprocessing, keep: list[str]) -> DataFrame:
+    """``keep`` and the vector ``features`` of the same values as ``onehot_array``, which holds only the
+    slots that are filled."""
+    pre = pre.on(df)
+    columns = [pre.standardized(c).alias(f"_n{i}") for i, c in enumerate(pre.numeric)]
+    coded = [c for c in pre.categorical if pre.vocab[c]]
+    for i, c in enumerate(coded):
+        width = len(pre.vocab[c])
+        # An unseen category takes the slot after the last one, which the encoder leaves out.
+        known = {"ml_attr": {"type": "nominal", "num_vals": width}}
+        columns.append(F.coalesce(pre.slot(c), F.lit(width)).cast("double").alias(f"_c{i}", metadata=known))
+    wide = df.select(*[col(k) for k in keep], *columns)
+    blocks = [f"_n{i}" for i in range(len(pre.numeric))]
+    if coded:
+        names = {f"_c{i}": f"_b{i}" for i in range(len(coded))}
+        encoder = OneHotEncoder(inputCols=list(names), outputCols=list(names.values()), handleInvalid="keep", dropLast=True)
+        wide, blocks = encoder.fit(wide).transform(wide), blocks + list(names.values())
+    return VectorAssembler(inputCols=blocks, outputCol="features").transform(wide).select(*[col(k) for k in keep], "features")
+
+
+@dataclass
+class TreeModel:
+    """Boosted trees and, if categories are coded by labels, the table of their codes."""
+
+    ensemble: Ensemble
+    means: DataFrame | None = None
+    prior: float = 0.5
+
+
+def tree_features(pre: FittedPreprocessing, categories: str) -> tuple[list[str], dict[str, int | None]]:
+    """The source feature of each tree column ``_f0``, ``_f1``... and how many categories it tells apart
+    (None: a number)."""
+    arity: dict[str, int | None] = {f"_f{i}": None for i in range(len(pre.numeric + pre.categorical))}
+    if categories == "restricted":
+        for i, c in enumerate(pre.categorical, len(pre.numeric)):
+            arity[f"_f{i}"] = len(pre.raw_vocab[c]) + 1
+    return pre.numeric + pre.categorical, arity
+
+
+def tree_rows(
+    df: DataFrame, pre: FittedPreprocessing, categories: str, keep: list[Column], means: DataFrame | None = None,
+    prior: float = 0.5, fitting: Column | None = None,
+) -> DataFrame:
+    """``keep`` and the tree columns: numbers (missing ones below the fitting minimum), then categories as
+    indices, or as codes from ``means``. ``fitting`` marks the rows that the means learned from."""
+    pre = pre.on(df)
+    columns = [pre.sentinel_filled(c).alias(f"_f{i}") for i, c in enumerate(pre.numeric)]
+    numbered = list(enumerate(pre.categorical, len(pre.numeric)))
+    if categories == "string":
+        texts = df.select(*keep, *columns, *[pre.text(c).alias(f"_t{i}") for i, c in numbered])
+        return with_target_means(texts, means, {f"_t{i}": f"_f{i}" for i, _ in numbered}, prior, F.lit(False) if fitting is None else fitting)
+    index = pre.restricted_index if categories == "restricted" else pre.code
+    return df.select(*keep, *columns, *[index(c).cast("double").alias(f"_f{i}") for i, c in numbered])
+
+
+def fit_trees(
+    fit: DataFrame, held: DataFrame | None, target: str, pre: FittedPreprocessing, spec: Preset, rounds: int, seed: int,
+    journal: str | None = None,
+) -> TreeModel:
+    """Boost trees on ``fit`` and stop by the AUC on ``held``; without held rows, train all ``rounds``."""
+    rows = fit.withColumn("_held", F.lit(False))
+    if held is not None:
+        rows = rows.unionByName(held.withColumn("_held", F.lit(True)))
+    means, prior = None, 0.5
+    if spec.categories == "string" and pre.categorical:
+        typed = pre.on(fit)
+        prior = fit.agg(F.avg(col(target).cast("double"))).first()[0]
+        texts = [typed.text(c).alias(f"_t{i}") for i, c in enumerate(pre.categorical, len(pre.numeric))]
+        columns = [f"_t{i}" for i in range(len(pre.numeric), len(pre.numeric + pre.categorical))]
+        means = materialize(target_means(fit.select("row_index", col(target), *texts), columns, target, prior, seed), "target-means")
+    keep = [F.col("row_index"), col(target).cast("int").alias("label"), F.col("_held").alias("held")]
+    encoded = materialize(tree_rows(rows, pre, spec.categories, keep, means, prior, ~F.col("held")), "tree-rows")
+    ensemble = boost(encoded, tree_features(pre, spec.categories)[1], spec.growth, rounds, spec.patience, seed, journal)
+    return TreeModel(ensemble, means, prior)
 
 
 # --- results ---------------------------------------------------------------------------
@@ -162,75 +197,21 @@ class FullFit:
     rounds: int | None
 
 
-def _stopping(margins_valid: DataFrame, trees: int, patience: int, cap: int) -> tuple[int, int, float | None]:
-    """Best one-based round by validation AUC (earliest on ties), rounds run and its AUC.
-
-    Rounds are looked at in order and end once ``patience`` of them brought no gain, so a later
-    and higher AUC doesn't count.
-    """
-    long = margins_valid.select(
-        "target", F.posexplode(F.col("_margins")).alias("_round", "_m")
-    )
-    aucs = auc_by(long, ["_round"], score="_m", label="target").collect()
-    by_round = {r["_round"] + 1: r["auc"] for r in aucs}
-    best, best_auc = 1, None
-    for k in range(1, trees + 1):
-        a = by_round.get(k)
-        if a is not None and (best_auc is None or a > best_auc):
-            best, best_auc = k, a
-        elif k - best >= patience:
-            return best, k, best_auc
-    return best, min(cap, trees), best_auc
-
-
-def _margins(model, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Per-round ensemble margins as an array column ``_margins`` (index r = first r+1 trees)."""
-    cur = df
-    names = []
-    for i, tree in enumerate(model.trees):
-        name = f"_tree{i}"
-        tree = tree.copy()
-        tree.setPredictionCol(name)
-        tree.setFeaturesCol("features")
-        cur = tree.transform(cur)
-        names.append(name)
-    weights = list(model.treeWeights)
-    terms = F.array(*[F.col(n) * F.lit(w) for n, w in zip(names, weights)])
-    n = len(names)
-    margins = F.transform(
-        F.sequence(F.lit(1), F.lit(n)), lambda k: F.aggregate(F.slice(terms, 1, k), F.lit(0.0), lambda a, x: a + x)
-    )
-    return cur.select(*[col(k) for k in keep], margins.alias("_margins"))
-
-
-def _prob_at(round_index: int) -> Column:
-    m = F.element_at(F.col("_margins"), round_index)
-    return 1.0 / (1.0 + F.exp(-2.0 * m))
-
-
-def _feature_vectors(df: DataFrame, pre: FittedPreprocessing, spec: Preset, keep: list[str]) -> DataFrame:
-    """``keep`` and the vector ``features`` that the models of ``spec`` read."""
-    if spec.kind == "logistic":
-        return df.select(*[col(k) for k in keep], array_to_vector(onehot_array(pre.on(df))).alias("features"))
-    return assemble(df, tree_columns(pre.on(df), spec.categories)[0], keep)
-
-
-def predict(
-    df: DataFrame, pre: FittedPreprocessing, model, spec: Preset, best_iteration: int | None = None
-) -> DataFrame:
-    """(row_index, prediction): a fitted model's probability of label 1; of boosted trees, the first
-    ``best_iteration`` count."""
-    vectors = _feature_vectors(df, pre, spec, ["row_index"])
-    if spec.kind == "logistic":
-        return model.transform(vectors).select("row_index", vector_to_array(F.col("probability"))[1].alias("prediction"))
-    return _margins(model, vectors, ["row_index"]).select("row_index", _prob_at(best_iteration).alias("prediction"))
+def predict(df: DataFrame, pre: FittedPreprocessing, model, spec: Preset) -> DataFrame:
+    """(row_index, prediction): a fitted model's probability of label 1."""
+    if spec.kind == "trees":
+        rows = tree_rows(df, pre, spec.categories, [F.col("row_index")], model.means, model.prior)
+        return model.ensemble.predict(rows)
+    vectors = sparse_vectors(df, pre, ["row_index"])
+    return model.transform(vectors).select("row_index", vector_to_array(F.col("probability"))[1].alias("prediction"))
 
 
-def _logistic(vectors: DataFrame, rows: int, spec: Preset):
-    """L2 logistic regression with a penalty of 1 on the summed loss."""
+def _logistic(rows: DataFrame, target: str, pre: FittedPreprocessing):
+    """L2 logistic regression with a penalty of 1 on the summed loss, at most 1,000 iterations."""
+    vectors = sparse_vectors(rows.withColumn("label", col(target).cast("double")), pre, ["label"])
     return LogisticRegression(
-        regParam=1.0 / max(rows, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        maxIter=spec.params.get("maxIter", 1000), tol=1e-6,
+        regParam=1.0 / max(rows.count(), 1), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        maxIter=1000, tol=1e-6,
     ).fit(vectors)
 
 
@@ -245,11 +226,11 @@ def fit_fold(
     rounds: int | None = None,
     seed: int = 42,
     threshold: int = 20,
+    journal: str | None = None,
 ) -> FoldFit:
     """Fit preprocessing and a model on ``fit`` rows; predict ``valid`` and, if given, ``test`` rows.
     All three frames carry row_index; ``fit`` and ``valid`` carry ``target``."""
     t0 = time.time()
-    keep_v = ["row_index", "target"]
     if spec.kind == "prior":
         rate = fit.agg(F.avg(col(target).cast("double"))).first()[0]
         v = valid.select("row_index", F.lit(rate).alias("prediction"))
@@ -257,23 +238,18 @@ def fit_fold(
         return FoldFit(fold, v, t, None, [], seconds=time.time() - t0)
     pre = fit_preprocessing(fit, features, threshold)
     if spec.kind == "logistic":
-        fx = _feature_vectors(fit.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
-        model = _logistic(fx, fit.count(), spec)
+        model = _logistic(fit, target, pre)
         v = predict(valid, pre, model, spec)
         t = predict(test, pre, model, spec) if test is not None else None
         names = pre.numeric + [f"{c}={v_}" for c in pre.categorical for v_ in pre.vocab[c]]
         return FoldFit(fold, v, t, model, names, seconds=time.time() - t0, preprocessing=pre)
     cap = rounds if rounds is not None else spec.round_cap
-
-    _, names, arity = tree_columns(pre, spec.categories)
-    fx = _feature_vectors(fit.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
-    gbt = GBTClassifier(maxIter=cap, maxBins=max(32, arity), seed=seed, **spec.params)
-    model = gbt.fit(fx)
-    vm = materialize(_margins(model, _feature_vectors(valid, pre, spec, keep_v), keep_v), "margins")
-    best, run, best_auc = _stopping(vm, len(model.trees), spec.patience, cap)
-    v = vm.select("row_index", _prob_at(best).alias("prediction"))
-    t = predict(test, pre, model, spec, best) if test is not None else None
-    return FoldFit(fold, v, t, model, names, best, run, best_auc, time.time() - t0, pre)
+    model = fit_trees(fit, valid, target, pre, spec, cap, seed, journal)
+    trees = model.ensemble
+    v = predict(valid, pre, model, spec)
+    t = predict(test, pre, model, spec) if test is not None else None
+    names, _ = tree_features(pre, spec.categories)
+    return FoldFit(fold, v, t, model, names, trees.best, len(trees.trees), trees.best_auc, time.time() - t0, pre)
 
 
 def cross_validate(
@@ -290,12 +266,13 @@ def cross_validate(
     k: int = 5,
     parallelism: int = 5,
     with_all_rows: bool = False,
+    journal: str | None = None,
 ) -> CrossValidation:
     """k-fold cross-validation over stored folds (matched to train by row_index).
 
     ``train`` and ``test`` (which may be left out) carry ``row_index``; the id and target are never
     features. ``with_all_rows`` fits one more model on every row, with the median of the folds' best
-    rounds.
+    rounds. ``journal`` is a folder where boosted trees note finished rounds, to go on from after a stop.
     """
     spec = preset(model)
     t0 = time.time()
@@ -312,7 +289,7 @@ def cross_validate(
     def one(f: int) -> FoldFit:
         fit_rows = joined.where(F.col("_fold") != f)
         valid_rows = joined.where(F.col("_fold") == f)
-        return fit_fold(fit_rows, valid_rows, te, names, target, spec, f, rounds, seed)
+        return fit_fold(fit_rows, valid_rows, te, names, target, spec, f, rounds, seed, journal=journal)
 
     # Fold fits are independent Spark jobs; submitting them from a few threads lets the
     # scheduler overlap them, as MLlib's CrossValidator does with its ``parallelism``.
@@ -321,7 +298,7 @@ def cross_validate(
     all_rows = None
     if with_all_rows and spec.kind != "prior":
         best = [ff.best_iteration for ff in fits if ff.best_iteration is not None]
-        all_rows = fit_full(joined, names, target, model, max(1, int(median(best))) if best else None, seed)
+        all_rows = fit_full(joined, names, target, model, max(1, int(median(best))) if best else None, seed, journal)
     train_seconds = time.time() - t0
     t1 = time.time()
     valid_all = fits[0].valid
@@ -347,17 +324,7 @@ def cross_validate(
     by_scope = {r["_scope"]: r["auc"] for r in scores}
     importances = None
     if spec.kind == "trees":
-        spark = train.sparkSession
-        rows = []
-        for ff in fits:
-            # Trees after the best round take no part in the predictions.
-            used = [tree.featureImportances.toArray() for tree in ff.model.trees[: ff.best_iteration]]
-            total = sum(used)
-            for i, name in enumerate(ff.feature_names):
-                val = float(total[i] / total.sum()) if total.sum() else 0.0
-                if val > 0:
-                    rows.append((name, val, ff.fold))
-        importances = spark.createDataFrame(rows, "feature string, importance double, fold int")
+        importances = reduce(DataFrame.unionByName, [split_gains(ff, train.sparkSession) for ff in fits])
     return CrossValidation(
         model, feature_version, oof, test_pred, fits,
         [by_scope.get(f) for f in range(k)], by_scope.get(-1), importances, train_seconds, inference_seconds,
@@ -365,6 +332,20 @@ def cross_validate(
     )
 
 
+def split_gains(fit: FoldFit, spark: SparkSession) -> DataFrame:
+    """(feature, importance, fold): each used feature's share of the split gains of a fold's trees, up to
+    the best round. Later trees take no part in the predictions."""
+    names = F.array(*[F.lit(name) for name in fit.feature_names])
+    gains = (
+        fit.model.ensemble.nodes(spark, fit.best_iteration)
+        .where("feature >= 0")
+        .groupBy(F.get(names, F.col("feature")).alias("feature"))
+        .agg(F.sum("gain").alias("_gain"))
+    )
+    total = gains.agg(F.sum("_gain").alias("_total"))
+    return gains.crossJoin(total).select("feature", (F.col("_gain") / F.col("_total")).alias("importance"), F.lit(fit.fold).alias("fold"))
+
+
 def average_fold_predictions(fold_preds: DataFrame, rows: DataFrame) -> DataFrame:
     """Plain mean over fold models of each row's prediction: (row_index, id, prediction).
     ``fold_preds`` holds (row_index, prediction) from every fold model; order does not matter."""
@@ -385,16 +366,14 @@ def prior_predictions(train: DataFrame, folds: DataFrame, target: str) -> DataFr
 
 
 def fit_full(
-    rows: DataFrame, features: list[str], target: str, model: str, rounds: int | None = None, seed: int = 42
+    rows: DataFrame, features: list[str], target: str, model: str, rounds: int | None = None, seed: int = 42,
+    journal: str | None = None,
 ) -> FullFit:
     """A logistic or tree model and its preprocessing, fitted on every row; trees take ``rounds`` rounds."""
     spec = preset(model)
     if spec.kind == "prior":
         raise ValueError("the prior baseline has no model")
     pre = fit_preprocessing(rows, features)
-    vectors = _feature_vectors(rows.withColumn("label", col(target).cast("double")), pre, spec, ["label"])
     if spec.kind == "logistic":
-        return FullFit(_logistic(vectors, rows.count(), spec), pre, None)
-    arity = tree_columns(pre, spec.categories)[2]
-    trees = GBTClassifier(maxIter=rounds, maxBins=max(32, arity), seed=seed, **spec.params).fit(vectors)
-    return FullFit(trees, pre, rounds)
+        return FullFit(_logistic(rows, target, pre), pre, None)
+    return FullFit(fit_trees(rows, None, target, pre, spec, rounds, seed, journal), pre, rounds)

@@ -241,6 +241,8 @@ def run_audit(bundle, out_dir: str) -> DataFrame:
     pcounts = materialize(missing.pattern_counts(tr_plain, feats), "pattern-counts")
     write_table(missing.missing_patterns(tr_plain, feats, counts=pcounts), f"{out}/missing_patterns")
     write_table(missing.co_missing_pairs(tr_plain, feats, counts=pcounts), f"{out}/missing_pairs")
+    row_missing = missing.row_missing_summary(tr_plain, feats).crossJoin(missing.missing_target_corr(tr_plain, feats, r.target))
+    write_table(row_missing, f"{out}/row_missing_summary")
     groups = materialize(duplicates.feature_groups(tr_plain, feats, r.target), "feature-groups")
     dup = (
         duplicates.exact_duplicates(tr_plain, tr_plain.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,18 +190,23 @@ def assemble_features(spark: SparkSession, root: str, fold: int = 0) -> DataFram
 # --- training -----------------------------------------------------------------------------
 
 
+def _typed_sides(spark: SparkSession, root: str):
+    """Roles, train and test rows; a number typed otherwise on one side would be another category there
+    (5, 5.0)."""
+    r, tr, te = _sides(spark, root)
+    widen = {c: F.col(c).cast(t) for c, t in _widen(tr, te, list(r.features)).items()}
+    return r, tr.withColumns(widen), te.withColumns(widen)
+
+
 def _cv(
     spark: SparkSession, root: str, model: str, version: str = "raw_v1", rounds: int | None = None,
-    folds: DataFrame | None = None, with_all_rows: bool = False,
+    folds: DataFrame | None = None, with_all_rows: bool = False, seed: int = 42, journal: str | None = None,
 ):
-    r, tr, te = _sides(spark, root)
-    # A number typed otherwise on one side would be another category there (5, 5.0).
-    widen = {c: F.col(c).cast(t) for c, t in _widen(tr, te, list(r.features)).items()}
-    tr, te = tr.withColumns(widen), te.withColumns(widen)
+    r, tr, te = _typed_sides(spark, root)
     folds = folds or _stored_folds(spark, root)
     fold_ops.assert_folds_match(tr, folds, r.id, r.target)
     _check_folds(folds, tr)
-    return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds, with_all_rows=with_all_rows)
+    return training.cross_validate(tr, te, folds, r.id, r.target, list(r.features), model, version, rounds, seed, with_all_rows=with_all_rows, journal=journal)
 
 
 def prior_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +238,7 @@ def gbt_ordinal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_stopping(spark: SparkSession, root: str, model: str = "xgboost", rounds: int | None = None) -> DataFrame:
+    """The round that each fold's validation AUC chose, and how many rounds were trained to find it."""
     cv = _cv(spark, root, model, rounds=rounds)
     rows = [(f.fold, f.best_iteration, f.rounds_run, f.best_auc) for f in cv.folds]
     return spark.createDataFrame(rows, "fold int, best_iteration int, rounds_run int, best_auc double").select(
@@ -278,9 +285,35 @@ def compare_validation_schemes(
     )
 
 
-def refit_full(spark: SparkSession, root: str) -> DataFrame:
-    """Full-data rounds of each completed run with recorded best rounds."""
-    return refit_rounds(data.raw(spark, root, data.LEDGER))
+def refit_full(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the all-rows model of every completed tree run, for the median of its folds' best rounds.
+
+    A shorter fit is the beginning of a longer one, so runs that share model, features and seed share one
+    fit of the longest of their round counts. The folder ``out_dir`` gets these models and the table
+    ``all_rows_models``: for each run its model's folder and how many of the trees it uses.
+    """
+    out = (out_dir or scratch_path(spark, "all-rows")).rstrip("/")
+    ledger = data.raw(spark, root, data.LEDGER)
+    recipe = ["model", "feature_version", "seed"]
+    runs = materialize(refit_rounds(ledger).join(ledger.select("experiment_id", *recipe), "experiment_id"), "refits")
+    r, tr, _ = _typed_sides(spark, root)
+    built = {v: feat.build_features(tr, list(r.features), v, ["row_index", r.target]) for v in feat.FEATURE_VERSIONS}
+    rows = {v: (materialize(df, "refit-rows"), names) for v, (df, names) in built.items()}
+
+    def fit(longest) -> tuple:
+        model, version, seed = (longest[c] for c in recipe)
+        whole = training.fit_full(*rows[version], r.target, model, longest["rounds"], seed)
+        path = f"{out}/all_rows/{model}_{version}_seed{seed}"
+        saved_runs.save_model(spark, whole.model, whole.preprocessing, path)
+        return model, version, seed, path
+
+    # One small row for each recipe, not for each run.
+    longest = runs.groupBy(*recipe).agg(F.max("rounds").alias("rounds")).orderBy(F.desc("rounds")).collect()
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        models = list(pool.map(fit, longest))
+    paths = spark.createDataFrame(models, "model string, feature_version string, seed bigint, path string")
+    fitted = sinks.write_table(runs.join(paths, recipe), table_path(out, "all_rows_models"))
+    return fitted.select("experiment_id", "rounds").orderBy("experiment_id")
 
 
 # --- experiments ---------------------------------------------------------------------------
@@ -336,6 +369,7 @@ def run_experiment(
 
     ``out_dir`` gets the tables of a study: ledger, out-of-fold and test predictions of all its runs,
     which the report and submission jobs read. Folds made there are used, else those under ``root``.
+    Boosted trees note their finished rounds there: after a stop, the same plan goes on from them.
     """
     out = out_dir.rstrip("/")
     ledger_path = table_path(out, data.LEDGER)
@@ -353,7 +387,7 @@ def run_experiment(
     try:
         if model not in training.PRESETS:
             raise ModuleNotFoundError(f"model {model} is not available")
-        cv = _cv(spark, root, model, version, rounds, own_folds, with_all_rows=True)
+        cv = _cv(spark, root, model, version, rounds, own_folds, True, seed, journal=f"{out}/journal")
         for side, rows in ((data.TRAIN, cv.oof), (data.TEST, cv.test)):
             _check_predictions(rows, data.raw(spark, root, side).count())
         run_dir = f"{out}/runs/{run_id}"
@@ -432,18 +466,28 @@ def _plan_id(model: str, version: str) -> str:
     return next((p for p, m, v in PLANS if (m, v) == (model, version)), f"{model}_{version}")
 
 
+def train_plans(
+    spark: SparkSession, root: str, out_dir: str, rounds: int | None = None, plans: list[tuple] = PLANS
+) -> list[dict]:
+    """Run every plan on the same folds, going on past failures; the ledger values of each."""
+    known = _known_ledger(spark, root)
+    return [
+        run_experiment(spark, root, out_dir, plan_id, model, version, rounds=rounds, known_ledger=known)[1]
+        for plan_id, model, version in plans
+    ]
+
+
 def run_all_baselines(
     spark: SparkSession, root: str, out_dir: str | None = None, rounds: int | None = None, plans: list[tuple] = PLANS
 ) -> DataFrame:
     """Every plan on the same folds, one ledger row each, continuing past failures."""
-    out_dir = out_dir or scratch_path(spark, "baselines")
-    known = _known_ledger(spark, root)
-    rows = []
-    for plan_id, model, version in plans:
-        _, values = run_experiment(spark, root, out_dir, plan_id, model, version, rounds=rounds, known_ledger=known)
-        auc = values.get("full_oof_auc")
-        rows.append((plan_id, values["experiment_id"], model, version, values["status"], float(auc) if auc else None))
+    trained = train_plans(spark, root, out_dir or scratch_path(spark, "baselines"), rounds, plans)
+    names = ["planned_experiment_id", "experiment_id", "model", "feature_version", "status"]
     return spark.createDataFrame(
-        rows,
-        "planned_experiment_id string, experiment_id string, model string, feature_version string, status string, full_oof_auc double",
+        [(*(v[c] for c in names), _number(v.get("full_oof_auc"))) for v in trained],
+        ", ".join(f"{c} string" for c in names) + ", full_oof_auc double",
     )
+
+
+def _number(text: str | None) -> float | None:
+    return float(text) if text else None

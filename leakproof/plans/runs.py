@@ -301,15 +301,15 @@ def _submit(
 
 
 def make_submission(
-    spark: SparkSession, root: str, out_dir: str | None = None, results: str | None = None
+    spark: SparkSession, root: str, out_dir: str | None = None, results: str | None = None, run: str | None = None
 ) -> DataFrame:
-    """Pick the best completed run, validate its test predictions against the test table and
+    """Pick the best completed run (or take ``run``), validate its test predictions against the test table and
     the template, write the submission under a fresh name, read it back, write metadata.
     ``results`` is the folder with the ledger and the predictions, ``root`` by default."""
     r = data.roles(spark, root)
     results = results or root
     ledger = _ledger(spark, results)
-    run = best_completed_run(ledger)
+    run = run or best_completed_run(ledger)
     n = data.raw(spark, root, data.TEST).count()
     preds = _test_preds(spark, results).where(F.col("experiment_id") == run)
     check = submission.prediction_file_checks(preds, n).first()

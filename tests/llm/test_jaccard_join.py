@@ -7,7 +7,7 @@ import pytest
 
 from leakproof.llm import jaccard_join
 from leakproof.llm.components import components
-from leakproof.llm.shingle_sets import signatures
+from leakproof.llm.shingle_sets import CELLS, prefixes
 
 
 def shingles(text, size=3):
@@ -57,12 +57,15 @@ def test_groups_at_another_size_and_similarity(spark):
     assert got == direct(rows, 5, 80) != direct(rows, 5, 90)
 
 
-def test_similar_sets_share_a_signature_though_their_equal_block_is_empty():
+def test_similar_sets_share_a_rare_shingle_whatever_the_order():
     rng = np.random.default_rng(6)
-    for _ in range(3000):
-        larger = rng.integers(1 << 63, size=10).astype(np.uint64)
-        pair = np.concatenate([np.sort(larger), np.sort(larger[1:])])
-        found, sets = signatures(pair, np.array([0, 10, 19]), 9, 10)
+    for _ in range(2000):
+        size = int(rng.integers(1, 40))
+        larger = rng.integers(1 << 63, size=size).astype(np.uint64)
+        kept = -(-size * 9 // 10)
+        pair = np.concatenate([np.sort(larger), np.sort(larger[:kept])])
+        commonness = rng.integers(0, 30, CELLS).astype(np.uint8) if size == 20 else np.zeros(CELLS, np.uint8)
+        found, sets = prefixes(pair, np.array([0, size, size + kept]), 9, 10, commonness)
         assert np.intersect1d(found[sets == 0], found[sets == 1]).size
 
 

@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word shingles are alike, with no link lost.
 
 The join is a product of the sparse document by shingle matrix with itself, kept to the parts
-that can matter. The rarest shingles of each set (see shingle_sets) first tie documents of similar size into
+that can matter. Signatures of column blocks (see shingle_sets) first split the documents into
 families: similar sets always fall into one. Each family's rows are then multiplied in a task,
 or block by block where a family is large: overlap counts add up over the shingles of one
 document at a time, and size bounds discard the pairs that can't reach the threshold.
@@ -19,107 +19,64 @@ from pyspark.sql import functions as F
 
 from leakproof.llm.components import components
 from leakproof.llm.keys import documents_by_id, original_id
-from leakproof.llm.shingle_sets import CELLS, cell_counts, prefixes, set_digests, shingle_sets
-from leakproof.llm.text_arrays import blocks, flat, mix
+from leakproof.llm.shingle_sets import set_digests, shingle_sets, signatures
+from leakproof.llm.text_arrays import blocks, flat, mix, owners
 from leakproof.session import materialize
 
 #: Shingles of one block of a family; a task multiplies two blocks at most.
 BLOCK_SHINGLES = 2_000_000
-#: Rows between the first two steps: what a row is, then a key to meet by and three numbers.
-_DOCUMENT, _RANGE, _EDGE = 0, 1, 2
-_ROW = "kind int, key long, doc_id long, other long, size long"
+_ROW = "key long, doc_id long, other long, size long"
 
 
-def _rows(kind: int, key: np.ndarray, doc: np.ndarray, other: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-    numbers = [pa.array(np.asarray(x).astype(np.int64)) for x in (key.view(np.int64), doc, other, size)]
-    kinds = pa.array(np.full(len(doc), kind, np.int32))
-    return pa.RecordBatch.from_arrays([kinds, *numbers], names=["kind", "key", "doc_id", "other", "size"])
+def _rows(key: np.ndarray, doc: np.ndarray, other: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(np.asarray(x).astype(np.int64)) for x in (key.view(np.int64), doc, other, size)]
+    return pa.RecordBatch.from_arrays(arrays, names=["key", "doc_id", "other", "size"])
 
 
-def _edges(doc: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    pairs = np.unique(np.stack([doc[doc != other], other[doc != other]]), axis=1)
-    return _rows(_EDGE, mix(pairs[0].view(np.uint64)), pairs[0], pairs[1], np.zeros(pairs.shape[1]))
+def _hubs(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows by key and document, and for each the first document of its key."""
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    return key, doc, doc[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else doc
 
 
-def _chains(
-    key: np.ndarray, doc: np.ndarray, low: np.ndarray, high: np.ndarray, share: int, whole: int
-) -> tuple[pa.RecordBatch, tuple[np.ndarray, ...]]:
-    """Tie rows that share a key and whose set sizes, from ``low`` to ``high``, are close enough to be alike.
+def _sign(batches: Iterator[pa.RecordBatch], words: int, share: int, whole: int) -> Iterator[pa.RecordBatch]:
+    """Signatures of each set, once a block of texts; who shares one there is an edge already.
 
-    Returns the edges to each chain's first document, and the chains as rows of the same kind.
-    """
-    order = np.lexsort((doc, low, key))
-    key, doc, low, high = key[order], doc[order], low[order], high[order]
-    changed = np.append(True, key[1:] != key[:-1])
-    # The largest size so far of the same key: later keys start above all sizes of earlier ones.
-    above = np.cumsum(changed) << 40
-    largest = np.maximum.accumulate(above + high) - above
-    new = changed.copy()
-    new[1:] |= whole * low[1:] < share * largest[:-1]
-    starts = np.flatnonzero(new)
-    chain = np.cumsum(new) - 1
-    return _edges(doc, doc[starts][chain]), (key[starts], doc[starts], low[starts], np.maximum.reduceat(high, starts))
-
-
-def _commonness(docs: DataFrame, words: int) -> np.ndarray:
-    """For each cell of shingles, how many bits its count has. One count for each cell comes back."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for block in blocks(batches):
-            total += cell_counts(shingle_sets(*flat(block.column("text")), words)[0])
-        parts = total.reshape(64, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(64)), pa.array([p.tobytes() for p in parts])], names=["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array([t.tobytes() for t in total.values()], pa.binary())], names=["part", "counts"])
-
-    schema = "part long, counts binary"
-    found = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    counts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in found}
-    total = np.concatenate([counts[p] for p in sorted(counts)]) if counts else np.zeros(CELLS, np.int64)
-    return np.ceil(np.log2(total + 1)).astype(np.uint8)
-
-
-def _sign(
-    batches: Iterator[pa.RecordBatch], words: int, share: int, whole: int, commonness: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and digest, and the shingles by which similar sets meet.
-
-    Sets that meet within a block of texts are tied there already. Of equal sets, one goes on.
+    Rows with size -1 are signatures and with -2 edges (doc_id, other); others give a document's
+    set size and, in ``other``, the set's digest.
     """
     for block in blocks(batches):
         hashes, offsets = shingle_sets(*flat(block.column("text")), words)
         ids, sizes = block.column("doc_id").to_numpy(), np.diff(offsets)
-        digests = set_digests(hashes, offsets)
-        yield _rows(_DOCUMENT, mix(ids.view(np.uint64)), ids, digests.view(np.int64), sizes)
-        found, sets = prefixes(hashes, offsets, share, whole, commonness)
+        spread = mix(ids.view(np.uint64))
+        yield _rows(spread, ids, set_digests(hashes, offsets).view(np.int64), sizes)
+        found, sets = signatures(hashes, offsets, share, whole)
+        # Of equal sets, one needs signatures.
         different = np.zeros(len(ids), bool)
-        different[np.unique(digests, return_index=True)[1]] = True
-        found, sets = found[different[sets]], sets[different[sets]]
-        if len(found):
-            edges, (key, doc, low, high) = _chains(found, ids[sets], sizes[sets], sizes[sets], share, whole)
-            yield edges
-            yield _rows(_RANGE, key, doc, high, low)
+        different[np.unique(set_digests(hashes, offsets), return_index=True)[1]] = True
+        key, doc, hub = _hubs(found[different[sets]], ids[sets[different[sets]]])
+        first = doc == hub
+        yield _rows(key[first], doc[first], doc[first], np.full(int(first.sum()), -1))
+        edges = np.unique(np.stack([doc[~first], hub[~first]]), axis=1)
+        yield _rows(mix(edges[0].view(np.uint64)), edges[0], edges[1], np.full(edges.shape[1], -2))
 
 
-def _meet(batches: Iterator[pa.RecordBatch], share: int, whole: int) -> Iterator[pa.RecordBatch]:
-    """Tie the rows of each shingle, which come in order of their keys; other rows pass."""
-    open_rows = [np.zeros(0, np.int64)] * 4
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the signatures of a partition into edges; other rows pass."""
+    keys, docs = [], []
     for batch in batches:
-        ranges = batch.column("kind").to_numpy() == _RANGE
-        yield batch.filter(pa.array(~ranges))
-        columns = [batch.column(c).to_numpy()[ranges] for c in ("key", "doc_id", "size", "other")]
-        if len(columns[0]):
-            edges, chains = _chains(*[np.concatenate(c) for c in zip(open_rows, columns)], share, whole)
-            yield edges
-            # More rows of the last key may follow.
-            last = chains[0] == columns[0][-1]
-            open_rows = [c[last] for c in chains]
+        size = batch.column("size").to_numpy()
+        signs = size == -1
+        yield batch.filter(pa.array(~signs))
+        keys.append(batch.column("key").to_numpy()[signs])
+        docs.append(batch.column("doc_id").to_numpy()[signs])
+    if keys:
+        key, doc, hub = _hubs(np.concatenate(keys), np.concatenate(docs))
+        edges = np.unique(np.stack([doc[doc != hub], hub[doc != hub]]), axis=1)
+        yield _rows(edges[0].view(np.uint64), edges[0], edges[1], np.full(edges.shape[1], -2))
 
 
 def _cut_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -199,17 +156,15 @@ def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0
     """
     share, whole = Fraction(str(similarity)).as_integer_ratio()
     docs = documents_by_id(docs)
-    commonness = _commonness(docs, words)
-    signed = docs.mapInArrow(lambda rows: _sign(rows, words, share, whole, commonness), _ROW)
-    met = signed.repartition("key").sortWithinPartitions("key").mapInArrow(lambda rows: _meet(rows, share, whole), _ROW)
-    signed = materialize(met.drop("key"), "signatures")
+    signed = docs.mapInArrow(lambda rows: _sign(rows, words, share, whole), _ROW).repartition("key").mapInArrow(_meet, _ROW)
+    signed = materialize(signed.drop("key"), "signatures")
 
     # Equal sets count as one document, the first: all copies share its group.
-    sized = signed.where(F.col("kind") == _DOCUMENT).select("doc_id", F.col("other").alias("digest"), "size")
+    sized = signed.where("size >= 0").select("doc_id", F.col("other").alias("digest"), "size")
     first = sized.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first"))
     classes = sized.join(first, ["digest", "size"], "left").select("doc_id", "size", F.coalesce("first", "doc_id").alias("first"))
     classes = materialize(classes, "classes")
-    edges = signed.where(F.col("kind") == _EDGE).select("doc_id", "other").distinct()
+    edges = signed.where("size = -2").select("doc_id", "other").distinct()
     of = lambda node, name: classes.select(F.col("doc_id").alias(node), F.col("first").alias(name))
     edges = edges.join(of("doc_id", "a"), "doc_id").join(of("other", "b"), "other").select("a", "b")
     families = components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))

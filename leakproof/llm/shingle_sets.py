@@ -1,9 +1,14 @@
-"""Sets of word shingles, and the few shingles of each that decide which sets can be alike.
+"""Sets of word shingles, and signatures that two similar sets can't help sharing.
 
-Two sets of Jaccard similarity t share at least ceil(t n) shingles of each, n being its size. So, in any order
-that holds for all sets, they share one among the first n - ceil(t n) + 1 of each. Rare shingles come first,
-so that common phrases bring hardly any sets together. How common a shingle is need only be known roughly:
-all shingles are counted in a fixed number of cells, by their hash.
+Columns of the document by shingle matrix are dealt into blocks by their hash. Two sets whose
+Jaccard similarity reaches a limit differ in a bounded number of shingles; with one block more
+than that bound, some block holds the same shingles of both. A block's content, hashed, is a
+signature: similar sets share one, and sets that aren't similar hardly ever do.
+
+There are some blocks more than needed. So each set can leave out its emptiest ones, which say least: of
+d + s blocks, d of which may differ, two similar sets share one among the first d + 1 in any common order.
+The block that is the same may still be an empty one, so sets with few filled blocks get some single
+shingles as well.
 """
 
 from __future__ import annotations
@@ -12,7 +17,6 @@ import numpy as np
 
 from leakproof.llm.text_arrays import Spans, byte_spans, lower_ascii, mix, owners, words
 
-CELLS = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,25 +40,64 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return hashes, np.searchsorted(text, np.arange(len(offsets)))
 
 
+def size_bounds(share: int, whole: int) -> np.ndarray:
+    """Largest set size of each size class. A set that is similar to a smaller one is in its class or the next."""
+    bounds = [0]
+    while bounds[-1] < 1 << 40:
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * whole // share))
+    return np.array(bounds)
+
+
 def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One hash for each whole set."""
     return Spans(hashes)(offsets[:-1], offsets[1:])
 
 
-def cell_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many of ``hashes`` fall into each of CELLS cells."""
-    return np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-
-
-def prefixes(
-    hashes: np.ndarray, offsets: np.ndarray, share: int, whole: int, commonness: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first n - ceil(t n) + 1 shingles of each set of n, for t = ``share / whole``, and their sets.
+def signatures(hashes: np.ndarray, offsets: np.ndarray, share: int, whole: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all sets and the set each belongs to, for a similarity of ``share / whole``.
 
-    ``commonness`` holds a number for each cell: shingles are ordered by it, then by hash.
+    The larger of two similar sets decides on the blocks, so a set is cut for its own size class
+    and for each class that a similar larger set can be in. The shingles of a set must be sorted.
     """
-    sizes, text = np.diff(offsets), owners(offsets)
-    rank = (commonness[(hashes & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-    order = np.lexsort((rank, text))
-    first = np.arange(len(hashes)) - offsets[text] < (sizes + (-sizes * share // whole) + 1)[text]
-    return hashes[order][first], text[first]
+    sizes = np.diff(offsets)
+    bounds = size_bounds(share, whole)
+    own = np.searchsorted(bounds, sizes)
+    last = np.searchsorted(bounds, sizes * whole // share)
+    text_of = owners(offsets)
+    out, sets = [], []
+    sparse = np.zeros(len(sizes), bool)
+    for step in range(int((last - own).max(initial=0)) + 1):
+        level = own + step
+        used = np.flatnonzero((level <= last) & (sizes > 0))
+        if not len(used):
+            continue
+        # |A| + |B| is at most twice the class's bound; (1 - t) / (1 + t) of it can differ at similarity t.
+        differ = 2 * bounds[level] * (whole - share) // (whole + share)
+        blocks = (differ + differ // 3 + 1).astype(np.uint64)
+        take = np.isin(text_of, used) if len(used) < len(sizes) else slice(None)
+        text, h = text_of[take], hashes[take]
+        block = mix(h ^ np.uint64(0x5851F42D4C957F2D)) % blocks[text]
+        key = (text.astype(np.uint64) << np.uint64(40)) | block
+        order = np.argsort(key, kind="stable")
+        key, h = key[order], h[order]
+        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        total = np.add.reduceat(mix(h), cuts)
+        text, block = text[order][cuts], block[order][cuts]
+        filled = np.bincount(text, minlength=len(sizes))
+        sparse[used] |= filled[used] <= differ[used]
+        # The fullest blocks come first, then the order is that of their content.
+        content = mix(mix(total ^ block) + level[text].astype(np.uint64))
+        order = np.lexsort((content, -np.diff(np.append(cuts, len(h))), text))
+        start = np.append(0, np.cumsum(filled))[text]
+        first = np.arange(len(text)) - start <= differ[text]
+        out.append(content[order][first])
+        sets.append(text[first])
+    if not out:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    # All filled blocks of these can differ. Of n shingles, a similar set has all but n - ceil(t n),
+    # so the least shingle that both have is among the first n - ceil(t n) + 1 of either.
+    first = sizes + (-sizes * share // whole) + 1
+    least = np.flatnonzero(sparse[text_of] & (np.arange(len(hashes)) - offsets[text_of] < first[text_of]))
+    out.append(mix(hashes[least]))
+    sets.append(text_of[least])
+    return np.concatenate(out), np.concatenate(sets)

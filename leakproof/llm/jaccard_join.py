@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.llm.components import components
-from leakproof.llm.keys import documents_by_id, original_id
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.llm.shingle_sets import set_digests, shingle_sets, signatures
 from leakproof.llm.text_arrays import blocks, flat, mix, owners
 from leakproof.session import materialize
@@ -152,10 +152,10 @@ def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0
 
     component_id is the least doc_id that links lead to: pairs whose sets of ``words``-word shingles
     have a Jaccard similarity of ``similarity`` or more. A text without words has an empty set and
-    links with nothing. One row per doc_id (see keys.documents_by_id).
+    links with nothing. One row per document (see keys.documents_by_id).
     """
     share, whole = Fraction(str(similarity)).as_integer_ratio()
-    docs = documents_by_id(docs)
+    docs, ids = documents_by_id(docs)
     signed = docs.mapInArrow(lambda rows: _sign(rows, words, share, whole), _ROW).repartition("key").mapInArrow(_meet, _ROW)
     signed = materialize(signed.drop("key"), "signatures")
 
@@ -183,9 +183,10 @@ def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0
     linked = components(pairs.mapInArrow(lambda rows: _multiply(rows, share, whole), "a long, b long"))
 
     linked = linked.select(F.col("node").alias("first"), "component")
-    return classes.join(linked, "first", "left").select(
-        original_id(), F.col("size").alias("n_shingles"), F.nullif(F.coalesce("component", "first"), F.lit(-(2**63))).alias("component_id")
+    grouped = classes.join(linked, "first", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
+    return with_original_ids(grouped, ids, "component_id")
 
 
 def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.llm.columns import SPACES, let
-from leakproof.llm.keys import documents_by_id, original_id
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.session import materialize
 
 #: Words that a line needs to tell a copy from chance.
@@ -118,10 +118,10 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the line blocks that an earlier document (smaller doc_id) already has.
 
     All columns stay; ``n_lines`` and ``n_removed`` are added, or replaced. A null text stays null
-    and has no lines. Copies within one document stay. One row per doc_id (see
+    and has no lines. Copies within one document stay. One row per document (see
     keys.documents_by_id for repeated or missing ids).
     """
-    docs = documents_by_id(docs.drop("n_lines", "n_removed"), carry=True)
+    docs, ids = documents_by_id(docs.drop("n_lines", "n_removed"), carry=True)
     found = docs.join(shared_lines(docs).withColumnRenamed("cut", "_cut").hint("shuffle_hash"), "doc_id", "left")
 
     def kept(lines: Column) -> Column:
@@ -129,13 +129,13 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
         return F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n")
 
     n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0))
-    return (
+    kept_rows = (
         found.withColumn("n_lines", n_lines)
         .withColumn("n_removed", F.coalesce(F.size("_cut"), F.lit(0)))
         .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), kept)))
-        .withColumn("doc_id", original_id())
         .drop("_cut")
     )
+    return with_original_ids(kept_rows, ids)
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.llm import repeats
-from leakproof.llm.keys import documents_by_id, original_id
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.llm.text_arrays import blocks, byte_spans, flat, words
 
 WINDOW = 35
@@ -61,11 +61,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut every word covered by a 35-word window whose words also start anywhere else.
 
     All copies go, the first included. Words are what white space (ASCII) parts. Returns doc_id,
-    n_words, n_removed and kept (the words left, one space between them), one row per doc_id (see
+    n_words, n_removed and kept (the words left, one space between them), one row per document (see
     keys.documents_by_id for repeated or missing ids). A null text has no words; one with fewer
     than 35 loses none.
     """
-    docs = documents_by_id(docs)
+    docs, ids = documents_by_id(docs)
     settled = repeats.settle_runs(docs, _words, WINDOW, GRAM, keep_first=False)
     edges = repeats.cut_asked(
         repeats.asked_texts(docs, settled),
@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     branched = repeats.repeated_windows(edges, keep_first=False)
     found = repeats.with_repeats(docs, settled.where("runs = 0"), branched)
     kept = found.mapInArrow(_removal, "doc_id long, n_words long, n_removed long, kept string")
-    return kept.withColumn("doc_id", original_id())
+    return with_original_ids(kept, ids)
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakproof.llm import repeats
-from leakproof.llm.keys import documents_by_id, original_id
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.llm.merged_bwt import repeated_intervals
 from leakproof.llm.text_arrays import _BYTE_VALUE, blocks, flat
 
@@ -130,12 +130,13 @@ def remove_earlier_strings(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same document and an earlier start. Texts are UTF-8
     bytes, so what is left may split a character: ``kept`` is binary. Returns doc_id, n_bytes,
-    n_removed, n_spans and kept, one row per doc_id (see keys.documents_by_id for repeated or
+    n_removed, n_spans and kept, one row per document (see keys.documents_by_id for repeated or
     missing ids). A null or empty text has no bytes; one under 100 bytes loses none.
     """
-    found = earlier_strings(documents_by_id(docs))
+    docs, ids = documents_by_id(docs)
+    found = earlier_strings(docs)
     kept = found.mapInArrow(_removal, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.withColumn("doc_id", original_id())
+    return with_original_ids(kept, ids)
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from leakproof.llm.bpe import tokenizer_text
 from leakproof.llm.chunk_encoder import encoder
-from leakproof.llm.keys import documents_by_id, original_id
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.llm.perfect_hash import PerfectHash, fingerprints
 from leakproof.llm.text_arrays import blocks, flat
 from leakproof.session import scratch_path
+from leakproof.sources.sinks import path_exists
 
 SEGMENT = (
     "shard int, segment int, first_key long, last_key long, n_documents int, n_ids long, "
@@ -58,8 +59,8 @@ def _segment(shard: int, number: int, keys: np.ndarray, parts: list[np.ndarray],
 def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """Encode the texts, end each with ``end_id`` and write them to ``path`` by ascending doc_id.
 
-    A null text counts as empty and is only the end id. Repeated and missing ids: see
-    keys.documents_by_id; the document without an id comes first. The path must be new.
+    A null text counts as empty and is only the end id. The path must be new. Documents without an id of
+    their own (see keys.documents_by_id) come last; their ids are kept beside the segments.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +84,11 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
         if keys:
             yield pa.RecordBatch.from_pylist([_segment(shard, number, np.array(keys), parts, kind)], schema)
 
-    ordered = documents_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    docs, ids = documents_by_id(docs)
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, SEGMENT).write.mode("errorifexists").parquet(path)
+    if ids is not None:
+        ids.write.parquet(f"{path}/{_IDS}")
 
 
 def _reader(wanted: np.ndarray | None):
@@ -115,6 +119,8 @@ def _reader(wanted: np.ndarray | None):
     return read
 
 
+#: Spark leaves this folder out when it reads the segments.
+_IDS = "_ids"
 _READ = "shard int, segment int, doc_id long, offset long, ids binary"
 
 
@@ -145,9 +151,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     bases = segments.select("shard", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     bases = bases.join(totals, "shard").select("shard", "segment", (F.col("base") + F.col("shard_base")).alias("base"))
     found = segments.mapInArrow(_reader(None), _READ)
-    return found.join(F.broadcast(bases) if _few(bases) else bases, ["shard", "segment"]).select(
-        original_id(), (F.col("offset") + F.col("base")).alias("start"), "ids"
+    found = found.join(F.broadcast(bases) if _few(bases) else bases, ["shard", "segment"]).select(
+        "doc_id", (F.col("offset") + F.col("base")).alias("start"), "ids"
     )
+    return with_original_ids(found, spark.read.parquet(f"{path}/{_IDS}") if path_exists(spark, f"{path}/{_IDS}") else None)
 
 
 def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,3 +37,13 @@ def test_near_copies_with_a_few_changed_words_are_one_group(spark):
     changed = [f"new{k}" if k in (50, 100, 150) else w for k, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r["doc_id"] for r in keep_one_of_each_group(spark, docs, "").collect()] == [1]
+
+
+def test_texts_without_ids_stay_apart(spark, tmp_path):
+    """Ten different texts, made up for the test, and a copy of one, all without an id."""
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(10)]
+    docs = spark.createDataFrame([(None, t) for t in texts + [texts[0] + "\n"]], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, texts[3])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert run(spark, str(tmp_path)).count() == 9

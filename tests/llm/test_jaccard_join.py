@@ -66,13 +66,18 @@ def test_similar_sets_share_a_signature_though_their_equal_block_is_empty():
         assert np.intersect1d(found[sets == 0], found[sets == 1]).size
 
 
-def test_missing_ids_and_empty_table(spark):
+def test_missing_and_shared_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b"), (4, "A b c D")], "doc_id long, text string")
     got = {tuple(r) for r in jaccard_join.similarity_components(docs).collect()}
-    assert got == {(None, 2, None), (3, 2, None), (4, 2, None)}
+    assert got in ({(None, 2, 3), (3, 2, 3), (3, 1, 3), (4, 2, 3)}, {(None, 2, 4), (3, 2, 4), (3, 1, 3), (4, 2, 4)})
     assert jaccard_join.similarity_components(docs.limit(0)).count() == 0
 
 
+def test_documents_without_ids_are_all_kept(spark):
+    docs = spark.createDataFrame([(None, f"text number {i} here") for i in range(10)], "doc_id long, text string")
+    assert jaccard_join.similarity_components(docs).count() == 10
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 200), (200, 200)], "a long, b long")
     got = {r[0]: r[1] for r in components(edges).collect()}

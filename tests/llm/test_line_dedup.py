@@ -37,8 +37,8 @@ def test_later_documents_lose_shared_blocks(spark):
         6: (None, 0, 0),
         7: ("", 1, 0),
         8: ("", 3, 3),
-        None: (D, 1, 0),
-        9: ("", 1, 1),
+        9: (D, 1, 0),
+        None: ("", 1, 1),
     }
     assert remove_shared_lines(docs.limit(0)).count() == 0
 

@@ -75,9 +75,9 @@ def test_repeated_passages_match_a_direct_search(spark):
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "b " * 40), (1, "short"), (1, "shorter"), (1, "short"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {tuple(r)[:3] for r in remove_repeated_passages(docs).collect()} == {(None, 40, 40), (1, 1, 0)}
-    got = {r[0]: (r[1], r[2]) for r in remove_earlier_strings(docs).collect()}
-    assert got == {None: (80, 0), 1: (len("shorter"), 0)}
+    assert {tuple(r)[:3] for r in remove_repeated_passages(docs).collect()} == {(None, 40, 40), (1, 1, 0), (None, 0, 0)}
+    got = sorted((str(r[0]), r[1], r[2]) for r in remove_earlier_strings(docs).collect())
+    assert got == [("1", 5, 0), ("1", 7, 0), ("None", 0, 0), ("None", 80, 0)]
 
 
 def test_empty_table(spark):

@@ -36,15 +36,18 @@ def test_shards_give_back_every_document(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     path = str(tmp_path / "shards")
     token_shards.write_token_shards(docs, path, tokenizer_text(), 2)
-    expected = {r[0]: np.frombuffer(r[1], "<u4").tolist() + [2] for r in encode_and_decode(docs, tokenizer_text()).collect()}
-    got = {r[0]: (r[1], np.frombuffer(r[2], "<u4").tolist()) for r in token_shards.read_documents(spark, path).collect()}
-    assert {k: v[1] for k, v in got.items()} == expected
-    start = 0
-    for key in sorted(got, key=lambda k: (k is not None, k)):
-        assert got[key][0] == start
-        start += len(got[key][1])
+    last = lambda r: (r[0] is None, r[0] or 0, r[1])
+    encoded = encode_and_decode(docs.distinct(), tokenizer_text()).collect()
+    expected = sorted([(r[0], np.frombuffer(r[1], "<u4").tolist() + [2]) for r in encoded], key=last)
+    found = sorted(token_shards.read_documents(spark, path).collect(), key=lambda r: r["start"])
+    got = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in found]
+    assert sorted(got, key=last) == expected
+    assert [r["start"] for r in found] == [sum(len(ids) for _, ids in got[:k]) for k in range(len(got))]
+    # Documents without an id of their own come last: the one without any, and one of the two texts of id 1.
+    own = [k for k, _ in got[:-2]]
+    assert own == sorted(set(own)) and {k for k, _ in got[-2:]} == {None, 1}
     some = {r[0]: np.frombuffer(r[1], "<u4").tolist() for r in token_shards.look_up(spark, path, [1, -20, 5000, 3]).collect()}
-    assert some == {k: expected[k] for k in (1, -20)}
+    assert set(some) == {1, -20} and all((k, ids) in got for k, ids in some.items())
     assert token_shards.look_up(spark, path, []).count() == 0
 
 

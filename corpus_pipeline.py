@@ -1,7 +1,8 @@
 """From raw documents to token ids in five stages.
 
 Each stage takes and returns a documents table; ``run`` writes every stage's result as Parquet
-and reads it again for the next, so a stage that fails can start from what is there.
+and reads it again for the next, so a stage that fails can start from what is there. Documents without an
+id, or with one that others have too, are documents of their own in every stage.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from leakproof.llm.bpe import encode_and_decode, tokenizer_text
 from leakproof.llm.decontaminate import find_leaks
 from leakproof.llm.jaccard_join import similarity_components
+from leakproof.llm.keys import documents_by_id, with_original_ids
 from leakproof.llm.line_dedup import remove_shared_lines
 from leakproof.llm.quality_rules import passes, rule_ledger
 from leakproof.session import materialize
@@ -32,15 +34,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies: four fifths of their 5-word shingles are shared."""
-    first = similarity_components(docs, words=5, similarity=0.8).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    keyed, ids = documents_by_id(docs, carry=True)
+    first = similarity_components(keyed, words=5, similarity=0.8).where("doc_id = component_id").select("doc_id")
+    return with_original_ids(keyed.join(first, "doc_id", "left_semi"), ids).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    keyed, ids = documents_by_id(docs, carry=True)
+    leaks = find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return with_original_ids(keyed.join(leaks, "doc_id", "left_anti"), ids).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

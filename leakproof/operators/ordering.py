@@ -1,66 +1,29 @@
-"""Global order without a single task: bucketed prefix sums.
+"""Global order without a single task: sums over everything that comes before a row.
 
 Positions, ranks, exact quantiles, ROC-AUC and fold numbers all need "how much weight lies
 before this row in a total order". A window without ``partitionBy`` would put every row in
 one task. Instead:
 
-1. the input is counted (its rows are a deterministic function of the data, so every pass
-   below, and any recomputed partition, sees the same rows and the result stays exact),
-2. bucket boundaries on the sort key are drawn from a bounded sample and become literals,
-3. rows are bucketed by a binary search over those literals,
-4. bucket totals are summed per group and accumulated over buckets (a table of
-   groups x buckets rows),
-5. a window partitioned by (group, bucket) adds the in-bucket running sum to the bucket's
-   offset.
+1. Spark deals the rows into key ranges, one to a partition, and the result is written down, so that every
+   later step sees the same ranges,
+2. totals are added up per range and group, and accumulated over the ranges,
+3. a window within (range, group) adds the running sum to the range's offset.
 
 The key (group columns + order columns) must be unique and free of nulls and NaN; callers
 aggregate to distinct keys first (value counts), which also removes any skew from hot
-values. The number of buckets grows with the row count, so each window partition holds
-about ``rows_per_bucket`` rows at any scale.
+values. Spark sizes the ranges by their bytes, so each holds about as much at any scale.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leakproof.functions.columns import col
-
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-SAMPLES_PER_BUCKET = 20
-_CONF_KEY = "spark.leakproof.rowsPerBucket"
-
-
-def rows_per_bucket(df: DataFrame) -> int:
-    """Rows per ordered bucket; the session setting ``spark.leakproof.rowsPerBucket`` overrides."""
-    try:
-        value = df.sparkSession.conf.get(_CONF_KEY, None)
-    except Exception:
-        value = None
-    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
-
-
-def _bucket_expr(df: DataFrame, names: list[str], bounds: list[tuple]) -> Column:
-    """Number of boundaries <= key, by binary search over a sorted array of boundaries.
-
-    The expression stays small however many boundaries there are.
-    """
-    types = [df.schema[n].dataType for n in names]
-    key = F.struct(*[col(n).alias(f"k{i}") for i, n in enumerate(names)])
-    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, types))]) for b in bounds])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
-
-    def step(found: Column, width: Column) -> Column:
-        return F.when(F.get(table, found + width - 1) <= key, found + width).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), step)
-
-
-def _sort_key(row: tuple) -> tuple:
-    return tuple((v is not None, v) for v in row)
+from leakproof.session import materialize
 
 
 def prefix_sums(
@@ -69,57 +32,36 @@ def prefix_sums(
     order_cols: list[str],
     weights: dict[str, str | None],
     bucket_rows: int | None = None,
-    seed: int = 17,
 ) -> DataFrame:
     """Add, for each ``out -> weight`` in ``weights``, the sum of ``weight`` over rows of the same
     group that come strictly before this row in ``order_cols`` order (a weight of None counts
-    rows). Also adds ``_group_total_<out>`` = the group's total weight.
+    rows). Also adds ``_group_total_<out>`` = the group's total weight. ``bucket_rows`` sets the rows
+    of a range.
     """
-    bucket_rows = bucket_rows or rows_per_bucket(df)
-    key_names = list(group_cols) + list(order_cols)
-    base = df
-    n = base.count()
-    n_buckets = max(1, math.ceil(n / bucket_rows))
-    keys = [col(c) for c in key_names]
-    if n_buckets > 1:
-        fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n)
-        sample = [tuple(r) for r in base.select(*keys).sample(False, fraction, seed).collect()]
-        sample = sorted(set(sample), key=_sort_key)
-        if len(sample) >= n_buckets:
-            step = len(sample) / n_buckets
-            bounds = sorted({sample[int(i * step)] for i in range(1, n_buckets)}, key=_sort_key)
-        else:
-            bounds = sample
-        bucket = _bucket_expr(base, key_names, bounds) if bounds else F.lit(0)
-    else:
-        bucket = F.lit(0)
-    b = base.withColumn("_bucket", bucket)
-
-    w_exprs = {out: (F.lit(1) if w is None else col(w)) for out, w in weights.items()}
-    totals = b.groupBy(*[col(g) for g in group_cols], "_bucket").agg(
-        *[F.sum(e).alias(f"_t_{out}") for out, e in w_exprs.items()]
-    )
-    gw = Window.partitionBy(*[col(g) for g in group_cols]).orderBy("_bucket")
-    before_bucket = gw.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*[col(g) for g in group_cols])
+    groups, keys = [col(g) for g in group_cols], [col(c) for c in (*group_cols, *order_cols)]
+    count = [math.ceil(max(df.count(), 1) / bucket_rows)] if bucket_rows else []
+    ranges = materialize(df.repartitionByRange(*count, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
+
+    amount = {out: F.lit(1) if w is None else col(w) for out, w in weights.items()}
+    totals = ranges.groupBy(*groups, "_range").agg(*[F.sum(e).alias(f"_t_{out}") for out, e in amount.items()])
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[col(g) for g in group_cols],
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{out}").over(before_bucket), F.lit(0)).alias(f"_o_{out}") for out in w_exprs],
-        *[F.sum(f"_t_{out}").over(whole).alias(f"_group_total_{out}") for out in w_exprs],
+        *groups,
+        "_range",
+        *[F.coalesce(F.sum(f"_t_{out}").over(earlier), F.lit(0)).alias(f"_o_{out}") for out in amount],
+        *[F.sum(f"_t_{out}").over(whole).alias(f"_group_total_{out}") for out in amount],
     )
-    inner = (
-        Window.partitionBy("_bucket", *[col(g) for g in group_cols])
+    within = (
+        Window.partitionBy("_range", *groups)
         .orderBy(*[col(o) for o in order_cols])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = b.join(offsets, list(group_cols) + ["_bucket"])
-    out_cols = [
-        (F.col(f"_o_{out}") + F.coalesce(F.sum(e).over(inner), F.lit(0))).alias(out) for out, e in w_exprs.items()
-    ]
-    keep = [col(c) for c in df.columns]
-    totals_cols = [F.col(f"_group_total_{out}") for out in w_exprs]
-    return joined.select(*keep, *out_cols, *totals_cols)
+    return ranges.join(offsets, [*group_cols, "_range"]).select(
+        *[col(c) for c in df.columns],
+        *[(F.col(f"_o_{out}") + F.coalesce(F.sum(e).over(within), F.lit(0))).alias(out) for out, e in amount.items()],
+        *[F.col(f"_group_total_{out}") for out in amount],
+    )
 
 
 def positions(

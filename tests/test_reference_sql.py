@@ -5,7 +5,8 @@ import os
 import pytest
 from compare import diff, duckdb_rows
 
-from leakproof.plans import audit, modeling, runs
+from leakproof.operators.ledger import refit_rounds
+from leakproof.plans import audit, data, modeling, runs
 from leakproof.plans.oracles import ORACLE_SQL
 
 JOBS = {}
@@ -16,6 +17,10 @@ for module in (audit, modeling, runs):
             JOBS[name] = fn
 
 
+# Rounds for each ledger run; fitting that many is tested in test_study.
+JOBS["refit_full"] = lambda spark, root: refit_rounds(data.raw(spark, root, data.LEDGER))
+
+
 def test_every_sql_has_a_job():
     assert set(ORACLE_SQL) == set(JOBS)
 

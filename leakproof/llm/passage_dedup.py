@@ -1,11 +1,9 @@
 """Remove every word that lies in a 35-word passage found anywhere else.
 
-The corpus is a De Bruijn graph: each window of 35 words is an edge between its first and its
-last 34 words, and a repeated passage is a path of edges that occur twice or more. Edges are
-never stored one by one. Consecutive edges with a common anchor travel as one compact path;
-joins on the anchor find equal paths, which don't branch and stay compact, and paths that
-branch, which are expanded to single edges and joined again. Source coordinates (document and
-word position) then place the repeated edges in each text, where neighbours become one span.
+Windows are never stored one by one. Consecutive windows with a common anchor travel as one run; a join on
+the anchor finds equal runs by their hash. Only runs whose surroundings differ are cut into single windows
+and joined again. Source coordinates (document and word position) then place the repeated windows in each
+text, where neighbours become one span.
 """
 
 from __future__ import annotations

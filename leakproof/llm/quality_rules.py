@@ -17,6 +17,8 @@ from leakproof.llm.columns import SPACES, let
 _SPACE = r"[\x20\x09-\x0D]+"
 _WORD_BYTE = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "[#*$%&|<>]"
+#: Longer texts leave so few bits to a window's hash that chance repeats have to be ruled out by a second one.
+_ONE_HASH_WORDS = 1 << 14
 
 #: Rule name to the condition, on the measurements, under which a text fails it. A rule's bit is its
 #: place here, so new rules go to the end.
@@ -38,13 +40,16 @@ def _repeat_words(words: Column) -> Column:
     """Words that lie in a 3-word window found twice or more in the list.
 
     A window is one long: its hash, rounded down to a multiple of the list's length, plus its place.
-    After sorting, equal windows are neighbours.
+    After sorting, equal windows are neighbours. Others may meet there by chance, but not under two hashes.
     """
     n = F.size(words).cast("long")
 
-    def window(i: Column) -> Column:
-        hashed = F.shiftright(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), 2)
-        return hashed - F.pmod(hashed, n) + i
+    def sorted_windows(*salt: Column) -> Column:
+        def window(i: Column) -> Column:
+            hashed = F.shiftright(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2), *salt), 2)
+            return hashed - F.pmod(hashed, n) + i
+
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
 
     def repeated(s: Column) -> Column:
         place = lambda x: F.pmod(x, n)
@@ -57,8 +62,9 @@ def _repeat_words(words: Column) -> Column:
         until_next = F.transform(places, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - x, F.lit(3))))
         return F.aggregate(until_next, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    windows = F.when(n > 2, F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.coalesce(let(let(F.sort_array(windows), repeated), covered), F.lit(0))
+    once = let(sorted_windows(), repeated)
+    twice = F.array_intersect(once, let(sorted_windows(F.lit(1)), repeated))
+    return F.coalesce(let(F.when(n > _ONE_HASH_WORDS, twice).when(n > 2, once), covered), F.lit(0))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFrame:

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from leakproof.llm.quality_rules import POLICIES, ablation, passes, rule_ledger
 
 
@@ -42,3 +45,10 @@ def test_policies_and_ablation_use_the_stored_bits(spark):
     assert set(got) == set(POLICIES["base-1"])
     assert got["few_words"] == (sum(a for a, _ in rows), sum(a and not b for a, b in rows))
     assert ablation(ledger.limit(0), "base-1").count() == 0
+
+
+def test_a_text_of_millions_of_words(spark, tmp_path):
+    text = " ".join(map(str, range(3_000_000)))
+    pq.write_table(pa.table({"text": [text + " 7 8 9 10"]}), tmp_path / "long.parquet")
+    got = rule_ledger(spark.read.parquet(str(tmp_path))).select("quality.n_words", "quality.n_repeat_words").collect()
+    assert [tuple(r) for r in got] == [(3_000_004, 8)]

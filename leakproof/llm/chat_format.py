@@ -45,23 +45,23 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(role(r), unescape(t)) for r, t in found]
 
 
-def _frame(template: Template, turns: list[Turn], role: str) -> tuple[int, int]:
-    """Characters that the template puts before and after the text of a next turn of this role."""
+def _frame(template: Template, turns: list[Turn], role: str, done: int) -> tuple[int, int]:
+    """Characters that the template puts before and after the text of a next turn of this role, after
+    the ``done`` characters of ``turns``. They can depend on the turn's place, so each turn is measured."""
     a, b = template([*turns, (role, "a")]), template([*turns, (role, "b")])
     before = len(os.path.commonprefix([a, b]))
-    return before - len(template(turns)), len(a) - before - 1
+    return before - done, len(a) - before - 1
 
 
 def render(turns: list[Turn], template: Template, trained: str = "assistant") -> tuple[str, list[tuple[int, int]], bool]:
     """The formatted text, the spans of trained texts in it, and whether history was rewritten."""
-    done, spans, frames = template([]), [], {}
+    done, spans = template([]), []
     for k, (role, text) in enumerate(turns):
         longer = template(turns[: k + 1])
         if not longer.startswith(done):
             return template(turns), [], True
         if role == trained:
-            before, after = frames.get(role) or _frame(template, turns[:k], role)
-            frames[role] = before, after
+            before, after = _frame(template, turns[:k], role, len(done))
             spans.append((len(done) + before, len(longer) - after))
         done = longer
     return done, spans, False

@@ -37,3 +37,13 @@ def test_odd_rows(spark):
     assert got[2][1:5] == (1, sha("assistant\n\n"), 0, sha(""))
     assert got[3][3] == 250_000 and len(got) == 4
     assert digest_conversations(format_conversations(docs.limit(0))).count() == 0
+
+
+def test_marks_may_depend_on_the_turn():
+    numbered = lambda turns: "".join(f"{k}:{text};" for k, (_, text) in enumerate(turns))
+    turns = [("assistant", f"t{k}") for k in range(12)]
+    text, spans, _ = render(turns, numbered)
+    assert [text[a:b] for a, b in spans] == [t for _, t in turns]
+    first_is_special = lambda turns: "".join(f"{'' if k == 0 else '<' + role + '>'}{text}" for k, (role, text) in enumerate(turns))
+    text, spans, _ = render([("assistant", "hi"), ("assistant", "bye")], first_is_special)
+    assert [text[a:b] for a, b in spans] == ["hi", "bye"]

@@ -17,32 +17,55 @@ from pyspark.sql.types import StringType
 from leakproof.session import materialize
 
 BITS = 5
-_PREFIX_BYTES = 7
-
-
-def _number(docs: DataFrame, column: str) -> Column:
-    """A column as a number in the same order; strings count by their first 7 bytes."""
-    if isinstance(docs.schema[column].dataType, StringType):
-        digits = F.rpad(F.substring(F.hex(F.encode(F.col(column), "UTF-8")), 1, 2 * _PREFIX_BYTES), 2 * _PREFIX_BYTES, "0")
-        return F.conv(digits, 16, 10).cast("double")
-    return F.col(column).cast("double")
 
 
 def _below(value: Column):
     return lambda bound: bound < value
 
 
+def _starts(sizes: DataFrame) -> DataFrame:
+    """(_part, _start, _n): the rows before each part and in all, from a row (_part, count) for each."""
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    return sizes.select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"), F.sum("count").over(everything).alias("_n")
+    )
+
+
+def _text_bounds(docs: DataFrame, column: str, parts: int) -> list[str]:
+    """At most ``parts`` - 1 values that cut a text column into parts of about equally many rows.
+
+    Equal values are counted before they are put in order, so a frequent one is a single row there.
+    """
+    counts = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).count()
+    ordered = counts.repartitionByRange("_value").sortWithinPartitions("_value")
+    # Written down before it is used twice: the id tells the range and the place in it.
+    ordered = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "text-values")
+    ordered = ordered.withColumn("_part", F.shiftright("_place", 33))
+    starts = _starts(ordered.groupBy("_part").agg(F.sum("count").alias("count")))
+    upto = F.col("_start") + F.sum("count").over(Window.partitionBy("_part").orderBy("_place"))
+    placed = ordered.join(starts, "_part").withColumn("_upto", upto)
+    bound = F.expr(f"_upto < _n and (_upto * {parts}) div _n > ((_upto - count) * {parts}) div _n")
+    return [r["_value"] for r in placed.where(bound).select("_value").collect()]
+
+
 def levels(docs: DataFrame, columns: list[str], bits: int = BITS) -> list[Column]:
     """Each column as a level from 0 to 2**bits - 1 of about equally many rows; null is level 0.
 
-    One aggregation finds the bounds of all columns; 2**bits - 1 numbers a column come back.
+    One aggregation finds the bounds of all numeric columns, and one job those of each text column, whose
+    values are compared whole. At most 2**bits - 1 bounds a column come back.
     """
     shares = [k / 2**bits for k in range(1, 2**bits)]
-    found = docs.agg(*[F.percentile_approx(_number(docs, c), shares, 1000).alias(f"c{k}") for k, c in enumerate(columns)])
+    kinds = {c: "string" if isinstance(docs.schema[c].dataType, StringType) else "double" for c in columns}
+    numbers = [c for c in kinds if kinds[c] == "double"]
+    found = {c: _text_bounds(docs, c, 2**bits) for c in kinds if kinds[c] == "string"}
+    if numbers:
+        bounds = docs.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, 1000) for c in numbers]).first()
+        found |= dict(zip(numbers, bounds))
     level = []
-    for column, bounds in zip(columns, found.first()):
-        cuts = F.array(*[F.lit(b) for b in sorted(set(bounds or []))]).cast("array<double>")
-        above = F.size(F.filter(cuts, _below(_number(docs, column))))
+    for column in columns:
+        cuts = F.array(*[F.lit(b) for b in sorted(set(found[column] or []))]).cast(f"array<{kinds[column]}>")
+        above = F.size(F.filter(cuts, _below(F.col(column).cast(kinds[column]))))
         level.append(F.when(F.col(column).isNull(), 0).otherwise(above).cast("long"))
     return level
 
@@ -101,12 +124,7 @@ def place_in_shards(docs: DataFrame, shards: int, dimensions: list[str], ties: l
     # twice, so a task that runs again can't deal out other places.
     placed = materialize(ordered.drop("_cell").withColumn("_place", F.monotonically_increasing_id()), "shards")
     part, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = placed.groupBy(part.alias("_part")).count()  # a row for each partition
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    starts = sizes.select(
-        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"), F.sum("count").over(everything).alias("_n")
-    )
+    starts = _starts(placed.groupBy(part.alias("_part")).count())
     position = F.col("_start") + row
     shard = F.expr(f"(_position * {shards}) div _n")
     first = F.expr(f"(shard * _n + {shards - 1}) div {shards}")

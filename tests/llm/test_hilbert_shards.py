@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from leakproof.llm.hilbert_shards import curve_index, place_in_shards, write_shards
+from leakproof.llm.hilbert_shards import curve_index, levels, place_in_shards, write_shards
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 4), (3, 3), (4, 2)])
@@ -43,3 +43,20 @@ def test_written_shards_hold_all_rows_in_order(spark, tmp_path):
     assert back.count() == 500 and back.select("shard").distinct().count() == 6
     spread = back.groupBy("shard").agg(F.countDistinct("source").alias("n"), (F.max("length") - F.min("length")).alias("range"))
     assert spread.where("n < 5 or range < 30").count() >= 4
+
+
+def test_strings_are_compared_whole(spark):
+    urls = [f"https://example.com/{k:03}" for k in range(200)]
+    rows = [(u,) for u in urls] + [(None,)] * 3 + [(urls[150],)] * 100
+    docs = spark.createDataFrame(rows, "url string").repartition(5)
+    found = {r["url"]: r["level"] for r in docs.withColumn("level", levels(docs, ["url"], 3)[0]).distinct().collect()}
+    assert found.pop(None) == 0
+    in_order = [found[u] for u in urls]
+    assert in_order == sorted(in_order)
+    # Each eighth of the 300 rows ends with the first address that fills it; the frequent one fills three.
+    ends, rows_so_far = [], 0
+    for u in urls:
+        before, rows_so_far = rows_so_far, rows_so_far + 1 + 100 * (u == urls[150])
+        if before * 8 // 300 < rows_so_far * 8 // 300:
+            ends.append(u)
+    assert in_order == [sum(end < u for end in ends) for u in urls]

@@ -7,6 +7,7 @@ cut the batches, and memory follows ``BLOCK_BYTES`` or the longest single text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +63,23 @@ class Spans:
         return mix((self.sums[ends] - self.sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
-def byte_spans(data: np.ndarray) -> Spans:
-    return Spans(_BYTE_VALUE[data])
+class ByteSpans(Spans):
+    """Hashes of spans of bytes. Spans of more than 128 bytes are hashed one by one with BLAKE2, since the
+    sums of two long words can be equal (two letters in the Thue-Morse order and its opposite)."""
+
+    def __init__(self, data: np.ndarray):
+        super().__init__(_BYTE_VALUE[data])
+        self.data = data
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = super().__call__(starts, ends)
+        for k in np.flatnonzero(ends - starts > 128):
+            hashes[k] = int.from_bytes(blake2b(self.data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+        return hashes
+
+
+def byte_spans(data: np.ndarray) -> ByteSpans:
+    return ByteSpans(data)
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -62,3 +62,14 @@ def test_perfect_hash_numbers_each_key_once():
     keys = np.unique(np.random.default_rng(3).integers(-(2**62), 2**62, 5000))
     copy = PerfectHash.from_bytes(PerfectHash.build(keys).to_bytes())
     assert sorted(copy(keys).tolist()) == list(range(len(keys)))
+
+
+def test_long_words_whose_sums_are_equal(spark):
+    """Two made-up words of two letters: the Thue-Morse order and its opposite."""
+    from tokenizers import Tokenizer
+
+    words = ["".join(letters[k.bit_count() % 2] for k in range(1024)) for letters in ("ab", "ba")]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string").coalesce(1)
+    for doc, ids, _ in encode_and_decode(docs, tokenizer_text()).collect():
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(words[doc], add_special_tokens=False).ids

@@ -1,9 +1,10 @@
-"""Delete blocks of lines that a document shares, in the same order, with an earlier one.
+"""Delete blocks of lines that a document shares with an earlier one.
 
 Lines of five words or more lead from each document to the first one that holds them, so a line
 makes one pair a document however many share it. Each pair is aligned by patience: lines that are
 unique on both sides and keep their order are fixed points, equal neighbours join them, and
-the gaps between are aligned again. Aligned blocks leave the later document.
+the gaps between are aligned again. Common blocks that stand in another order are matched last. All
+these blocks leave the later document, so no line of five words or more stays that an earlier one has.
 """
 
 from __future__ import annotations
@@ -49,6 +50,16 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _numbered(lines: list[int], start: int, end: int, wanted: set[int]) -> dict[tuple[int, int], int]:
+    """The place of each (line, n), the n-th copy of a wanted line from ``start`` on."""
+    seen, places = Counter(), {}
+    for k in range(start, end):
+        if lines[k] in wanted:
+            places[lines[k], seen[lines[k]]] = k
+            seen[lines[k]] += 1
+    return places
+
+
 def aligned_lines(a: list[int], b: list[int]) -> list[int]:
     """Places in ``b`` of the blocks that patience aligns with ``a``.
 
@@ -71,11 +82,10 @@ def aligned_lines(a: list[int], b: list[int]) -> list[int]:
             continue
         left, right = Counter(a[i:i_end]), Counter(b[j:j_end])
         alone = {h for h in right if right[h] == 1 == left[h]}
-        # Where no line is unique on both sides, the first of each repeated line stands in.
+        # Where no line is unique on both sides, first copies are matched with first ones, second with second.
         common = alone or right.keys() & left.keys()
-        place = {b[k]: k for k in range(j_end - 1, j - 1, -1) if b[k] in common}
-        start = {a[k]: k for k in range(i_end - 1, i - 1, -1) if a[k] in common}
-        fixed = _in_order(sorted((start[h], place[h]) for h in common))
+        start, place = _numbered(a, i, i_end, common), _numbered(b, j, j_end, common)
+        fixed = _in_order(sorted((start[copy], place[copy]) for copy in start.keys() & place.keys()))
         # Each gap starts at a fixed point, which the next look at it matches first.
         for (x, y), (x_end, y_end) in zip(fixed, [*fixed[1:], (i_end, j_end)]):
             todo.append((x, x_end, y, y_end))
@@ -93,11 +103,34 @@ def aligned_lines(a: list[int], b: list[int]) -> list[int]:
     return out
 
 
+def moved_lines(a: list[int], b: list[int], aligned: list[int]) -> list[int]:
+    """Places in ``b`` of further blocks that ``a`` has too, but in another order or fewer times.
+
+    Each long line that is not ``aligned`` leads to its first place in ``a``; equal neighbours join it.
+    """
+    gone = set(aligned)
+    a, b_at = [h for h in a if h], [k for k, h in enumerate(b) if h and k not in gone]
+    place = {a[k]: k for k in range(len(a) - 1, -1, -1) if a[k] & 1}
+    out, free = [], 0  # lines before ``free`` are settled
+    for j, k in enumerate(b_at):
+        if j < free or b[k] not in place:
+            continue
+        i, first, last = place[b[k]], j, j
+        while first > free and i > j - first and a[i - (j - first) - 1] == b[b_at[first - 1]]:
+            first -= 1
+        while last + 1 < len(b_at) and i + last - j + 1 < len(a) and a[i + last - j + 1] == b[b_at[last + 1]]:
+            last += 1
+        out += b_at[first : last + 1]
+        free = last + 1
+    return out
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
             earlier, own = part.column("earlier").to_pylist(), part.column("lines").to_pylist()
-            cuts = [aligned_lines(a, b) for a, b in zip(earlier, own)]
+            aligned = [aligned_lines(a, b) for a, b in zip(earlier, own)]
+            cuts = [cut + moved_lines(a, b, cut) for a, b, cut in zip(earlier, own, aligned)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(cuts, pa.list_(pa.int32()))], names=["doc_id", "cut"])
 
 
@@ -118,7 +151,7 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the line blocks that an earlier document (smaller doc_id) already has.
 
     All columns stay; ``n_lines`` and ``n_removed`` are added, or replaced. A null text stays null
-    and has no lines. Copies within one document stay. One row per document (see
+    and has no lines. Copies within one document stay, unless an earlier one has the line too. One row per document (see
     keys.documents_by_id for repeated or missing ids).
     """
     docs, ids = documents_by_id(docs.drop("n_lines", "n_removed"), carry=True)

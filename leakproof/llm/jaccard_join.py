@@ -5,11 +5,15 @@ that can matter. Signatures of column blocks (see shingle_sets) first split the
 families: similar sets always fall into one. Each family's rows are then multiplied in a task,
 or block by block where a family is large: overlap counts add up over the shingles of one
 document at a time, and size bounds discard the pairs that can't reach the threshold.
+
+Long documents with passages in common often share a signature by chance, and the more documents, the more
+of them such chance links tie into one family. So a large family is first multiplied by the documents' histograms of
+shingles, a small part of their sets: only documents whose histograms are near enough stay together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -19,18 +23,23 @@ from pyspark.sql import functions as F
 
 from leakproof.llm.components import components
 from leakproof.llm.keys import documents_by_id, with_original_ids
-from leakproof.llm.shingle_sets import set_digests, shingle_sets, signatures
+from leakproof.llm.shingle_sets import histograms, set_digests, shingle_sets, signatures
 from leakproof.llm.text_arrays import blocks, flat, mix, owners
 from leakproof.session import materialize
 
 #: Shingles of one block of a family; a task multiplies two blocks at most.
 BLOCK_SHINGLES = 2_000_000
-_ROW = "key long, doc_id long, other long, size long"
+#: The same where only histograms are multiplied.
+HISTOGRAM_SHINGLES = 8_000_000
+_ROW = "key long, doc_id long, other long, size long, counts binary"
 
 
-def _rows(key: np.ndarray, doc: np.ndarray, other: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+def _rows(
+    key: np.ndarray, doc: np.ndarray, other: np.ndarray, size: np.ndarray, counts: list[bytes] | None = None
+) -> pa.RecordBatch:
     arrays = [pa.array(np.asarray(x).astype(np.int64)) for x in (key.view(np.int64), doc, other, size)]
-    return pa.RecordBatch.from_arrays(arrays, names=["key", "doc_id", "other", "size"])
+    arrays.append(pa.nulls(len(doc), pa.binary()) if counts is None else pa.array(counts, pa.binary()))
+    return pa.RecordBatch.from_arrays(arrays, names=["key", "doc_id", "other", "size", "counts"])
 
 
 def _hubs(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,13 +55,13 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, share: int, whole: int)
     """Signatures of each set, once a block of texts; who shares one there is an edge already.
 
     Rows with size -1 are signatures and with -2 edges (doc_id, other); others give a document's
-    set size and, in ``other``, the set's digest.
+    set size, histogram and, in ``other``, the set's digest.
     """
     for block in blocks(batches):
         hashes, offsets = shingle_sets(*flat(block.column("text")), words)
         ids, sizes = block.column("doc_id").to_numpy(), np.diff(offsets)
         spread = mix(ids.view(np.uint64))
-        yield _rows(spread, ids, set_digests(hashes, offsets).view(np.int64), sizes)
+        yield _rows(spread, ids, set_digests(hashes, offsets).view(np.int64), sizes, histograms(hashes, offsets))
         found, sets = signatures(hashes, offsets, share, whole)
         # Of equal sets, one needs signatures.
         different = np.zeros(len(ids), bool)
@@ -126,11 +135,49 @@ def similar_groups(sets: list[np.ndarray], share: int, whole: int) -> np.ndarray
     return group
 
 
-def _multiply(batches: Iterator[pa.RecordBatch], share: int, whole: int) -> Iterator[pa.RecordBatch]:
+def near_groups(counts: list[np.ndarray], share: int, whole: int) -> np.ndarray:
+    """``similar_groups`` by the sets' histograms alone: no link is missing, but some groups can be too large.
+
+    Two sets differ in as many shingles as their histograms, or in more.
+    """
+    sizes, widths = np.array([c.sum(dtype=np.int64) for c in counts]), np.array([len(c) for c in counts])
+    by_width = {}
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        by_width[width] = rows, sizes[rows], {width: np.stack([counts[i] for i in rows]).astype(np.int16)}
+    group, free = np.full(len(counts), -1), np.ones(len(counts), bool)
+    for seed in range(len(counts)):
+        if group[seed] >= 0:
+            continue
+        group[seed], free[seed] = seed, False
+        waiting = [seed]
+        while waiting:
+            x = waiting.pop()
+            for width, (rows, ordered, tables) in by_width.items():
+                low = np.searchsorted(ordered, -(-sizes[x] * share // whole))
+                high = np.searchsorted(ordered, sizes[x] * whole // share, "right")
+                fits = low + np.flatnonzero(free[rows[low:high]])
+                if not len(fits):
+                    continue
+                common = min(width, int(widths[x]))
+                if common not in tables:
+                    tables[common] = tables[width].reshape(len(rows), -1, common).sum(axis=1, dtype=np.int16)
+                own = counts[x].reshape(-1, common).sum(axis=0, dtype=np.int16)
+                apart = np.abs(tables[common][fits] - own).sum(axis=1, dtype=np.int64)
+                linked = rows[fits[apart * (whole + share) <= (whole - share) * (ordered[fits] + sizes[x])]]
+                group[linked], free[linked] = seed, False
+                waiting += linked.tolist()
+    return group
+
+
+def _multiply(
+    batches: Iterator[pa.RecordBatch], share: int, whole: int, groups: Callable = similar_groups, kind: type = np.uint64
+) -> Iterator[pa.RecordBatch]:
     """Links that hold each group together, for every family or pair of blocks in the partition."""
 
     def links(docs: list[int], sets: list[bytes]) -> pa.RecordBatch:
-        group, ids = similar_groups([np.frombuffer(s, np.uint64) for s in sets], share, whole), np.array(docs, np.int64)
+        group, ids = groups([np.frombuffer(s, kind) for s in sets], share, whole), np.array(docs, np.int64)
         other = np.flatnonzero(group != np.arange(len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[group[other]])], names=["a", "b"])
 
@@ -147,6 +194,40 @@ def _multiply(batches: Iterator[pa.RecordBatch], share: int, whole: int) -> Iter
         yield links(docs, sets)
 
 
+def _block_pairs(members: DataFrame, content: str, parts: int | None = None) -> DataFrame:
+    """Rows of ``members`` (family, blocks, doc_id and ``content``) dealt out so that any two of a family meet.
+
+    A block of a large family meets each other block once: one copy of a row for each.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))
+    pairs = members.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0).cast("long")))))
+    pairs = pairs.select("family", F.least("other", own).alias("x"), F.greatest("other", own).alias("y"), "doc_id", content)
+    keys = ["family", "x", "y"]
+    return pairs.repartition(*([parts] if parts else []), *keys).sortWithinPartitions(*keys)
+
+
+def _with_blocks(members: DataFrame, shingles: int) -> DataFrame:
+    """``members`` (doc_id, family, size) and the number of blocks of ``shingles`` that each family has."""
+    return members.join(members.groupBy("family").agg(F.expr(f"sum(size) div {shingles} + 1").alias("blocks")), "family")
+
+
+def _split_large(members: DataFrame, signed: DataFrame, share: int, whole: int) -> DataFrame:
+    """``members`` with every family of several blocks split into those whose histograms hold together."""
+    members = materialize(_with_blocks(members, BLOCK_SHINGLES), "families")
+    large = members.where("blocks > 1").drop("blocks")
+    if large.isEmpty():
+        return members
+    blocks = _with_blocks(large, HISTOGRAM_SHINGLES)
+    pairs = F.sum(F.expr("blocks * (blocks + 1) div 2"))
+    parts = blocks.select("family", "blocks").distinct().agg(pairs).first()[0]
+    counts = signed.where("size > 0").select("doc_id", "counts")
+    dealt = _block_pairs(blocks.join(counts, "doc_id"), "counts", min(parts, 2000))
+    near = components(dealt.mapInArrow(lambda rows: _multiply(rows, share, whole, near_groups, np.uint16), "a long, b long"))
+    split = near.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(large.drop("family"), "doc_id")
+    return members.where("blocks = 1").unionByName(_with_blocks(split, BLOCK_SHINGLES))
+
+
 def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0.9) -> DataFrame:
     """(doc_id, n_shingles, component_id) for ``docs`` (doc_id, text).
 
@@ -170,16 +251,10 @@ def similarity_components(docs: DataFrame, words: int = 3, similarity: float = 0
     families = components(edges).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
     members = families.join(classes.select("doc_id", "size"), "doc_id")
-    cuts = members.groupBy("family").agg(F.expr(f"sum(size) div {BLOCK_SHINGLES} + 1").alias("blocks"))
-    members = members.join(cuts, "family").select("doc_id", "family", "blocks")
+    members = _split_large(members, signed, share, whole).select("doc_id", "family", "blocks")
     sets = docs.join(members.hint("shuffle_hash"), "doc_id").select("family", "blocks", "doc_id", "text")
     sets = sets.mapInArrow(lambda rows: _cut_sets(rows, words), "family long, blocks long, doc_id long, shingles binary")
-    # A block of a large family meets each other block once: one copy of a row for each.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), own))
-    pairs = sets.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0).cast("long")))))
-    pairs = pairs.select("family", F.least("other", own).alias("x"), F.greatest("other", own).alias("y"), "doc_id", "shingles")
-    pairs = pairs.repartition("family", "x", "y").sortWithinPartitions("family", "x", "y")
+    pairs = _block_pairs(sets, "shingles")
     linked = components(pairs.mapInArrow(lambda rows: _multiply(rows, share, whole), "a long, b long"))
 
     linked = linked.select(F.col("node").alias("first"), "component")

@@ -53,6 +53,21 @@ def set_digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return Spans(hashes)(offsets[:-1], offsets[1:])
 
 
+def histograms(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """How many shingles of each set fall into each of 2^k ranges of hashes (16-bit integers).
+
+    With 4 to 8 shingles to a range, and fewer in small sets, the histograms of sets that have little in common differ
+    by far more than those of similar sets can.
+    """
+    spread, out = mix(hashes ^ np.uint64(0x2545F4914F6CDD1D)), []
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        size = max(b - a, 1)
+        width = 1 << max((size // 4).bit_length(), min(size.bit_length(), 8)) - 1
+        counts = np.bincount((spread[a:b] & np.uint64(width - 1)).astype(np.int64), minlength=width)
+        out.append(counts.astype(np.uint16).tobytes())
+    return out
+
+
 def signatures(hashes: np.ndarray, offsets: np.ndarray, share: int, whole: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets and the set each belongs to, for a similarity of ``share / whole``.
 

@@ -7,7 +7,7 @@ import pytest
 
 from leakproof.llm import jaccard_join
 from leakproof.llm.components import components
-from leakproof.llm.shingle_sets import signatures
+from leakproof.llm.shingle_sets import histograms, signatures
 
 
 def shingles(text, size=3):
@@ -82,3 +82,30 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 200), (200, 200)], "a long, b long")
     got = {r[0]: r[1] for r in components(edges).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 200: 100}
+
+
+def test_histograms_keep_similar_sets_together_and_tell_chance_links_apart():
+    rng, sets = np.random.default_rng(3), []
+    passage = rng.integers(1 << 63, size=100).astype(np.uint64)
+    for size in (150, 400, 1000, 3000):
+        for _ in range(5):
+            base = np.concatenate([passage, rng.integers(1 << 63, size=size).astype(np.uint64)])
+            sets += [np.sort(base), np.sort(base[: -(size // 6)])]
+    offsets = np.append(0, np.cumsum([len(s) for s in sets]))
+    counts = [np.frombuffer(c, np.uint16) for c in histograms(np.concatenate(sets), offsets)]
+    exact = jaccard_join.similar_groups(sets, 8, 10)
+    assert (exact == np.repeat(np.arange(0, len(sets), 2), 2)).all()
+    assert (jaccard_join.near_groups(counts, 8, 10) == exact).all()
+
+
+def test_a_large_family_tied_by_chance_is_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 1000)
+    rng = np.random.default_rng(5)
+    base = [rng.integers(1 << 63, size=500).astype(np.uint64) for _ in range(12)]
+    sets = [np.sort(b[cut:]) for b in base for cut in (0, 20)]
+    counts = histograms(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])))
+    signed = spark.createDataFrame([(i, len(s), c) for i, (s, c) in enumerate(zip(sets, counts))], "doc_id long, size long, counts binary")
+    members = signed.selectExpr("doc_id", "0L as family", "size")
+    split = jaccard_join._split_large(members, signed, 9, 10).collect()
+    assert {r["doc_id"]: r["family"] for r in split} == {i: i // 2 * 2 for i in range(24)}
+    assert {r["blocks"] for r in split} == {1}

@@ -7,8 +7,8 @@ checkpoint replays at most the unfinished batch and neither loses nor double cou
 
 - Leaderboard: per (model, feature_version) the state keeps only the newest COMPLETE row by
   (timestamp, experiment_id), so rows that arrive after newer ones cannot displace them.
-- Prediction checks: per run, counts and min / max are mergeable sums; the distinct
-  row_index count comes from a second stream that de-duplicates (run, row_index) in state.
+- Prediction checks: counts and min / max are mergeable, and so are bitmaps of the row_index values
+  seen. The state has one row per run and stretch of 32,768 row_index values, not one per prediction.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def streaming_run_leaderboard(
 
 
 def streaming_prediction_checks(
-    spark: SparkSession, oof_path: str, state_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, oof_path: str, state_dir: str | None = None, files_per_batch: int = 64
 ) -> DataFrame:
     """Per run: rows, distinct row_index, invalid predictions, min / max valid prediction and
     positives, maintained as the predictions stream in."""
@@ -106,33 +106,32 @@ def streaming_prediction_checks(
     src = file_stream(spark, oof_path, files_per_batch)
     p = F.col("prediction")
     bad = invalid_probability(p)
-    counts = src.groupBy("experiment_id").agg(
+    row = F.col("row_index").cast("long")
+    stretches = src.groupBy("experiment_id", F.bitmap_bucket_number(row).alias("stretch")).agg(
         F.count("*").alias("rows"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(row)).alias("seen"),
         F.count_if(bad).alias("invalid"),
         F.min(F.when(~bad, p)).alias("min_prediction"),
         F.max(F.when(~bad, p)).alias("max_prediction"),
         F.count_if(F.col("target") == 1).alias("positives"),
     )
-    distinct = src.dropDuplicates(["experiment_id", "row_index"]).groupBy("experiment_id").agg(
-        F.count("*").alias("distinct_row_index")
-    )
-    a = _run_to_sink(counts, f"{state_dir}/checkpoint_counts", f"{state_dir}/sink_counts")
-    b = _run_to_sink(distinct, f"{state_dir}/checkpoint_distinct", f"{state_dir}/sink_distinct")
-    ca = _latest_snapshot(
-        spark, a,
-        "experiment_id string, rows bigint, invalid bigint, min_prediction double, max_prediction double, positives bigint",
+    sink = _run_to_sink(stretches, f"{state_dir}/checkpoint", f"{state_dir}/sink")
+    snap = _latest_snapshot(
+        spark, sink,
+        "experiment_id string, stretch bigint, rows bigint, seen binary, invalid bigint, min_prediction double, "
+        "max_prediction double, positives bigint",
     )
-    cb = _latest_snapshot(spark, b, "experiment_id string, distinct_row_index bigint")
+    # Rows without row_index count as one.
+    distinct = F.when(F.col("stretch").isNull(), 1).otherwise(F.bitmap_count("seen"))
     return (
-        ca.join(cb, "experiment_id", "left")
-        .select(
-            "experiment_id",
-            F.col("rows").cast("bigint"),
-            F.coalesce(F.col("distinct_row_index"), F.lit(0)).cast("bigint").alias("distinct_row_index"),
-            F.col("invalid").cast("bigint"),
-            "min_prediction",
-            "max_prediction",
-            F.col("positives").cast("bigint"),
+        snap.groupBy("experiment_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(distinct).alias("distinct_row_index"),
+            F.sum("invalid").alias("invalid"),
+            F.min("min_prediction").alias("min_prediction"),
+            F.max("max_prediction").alias("max_prediction"),
+            F.sum("positives").alias("positives"),
         )
         .orderBy("experiment_id")
     )

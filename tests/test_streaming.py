@@ -31,3 +31,15 @@ def test_prediction_checks_stream_matches_batch(spark, sf001, tmp_path):
         assert got[run]["distinct_row_index"] == row["rows"]
     again = {r["experiment_id"]: r.asDict() for r in jobs.streaming_prediction_checks(spark, folder, state, 2).collect()}
     assert again == got
+
+
+def test_prediction_checks_keep_little_state_and_count_each_row_once(spark):
+    folder, state = scratch_path(spark, "test-oof-repeats"), scratch_path(spark, "test-oof-repeats-stream")
+    # Made-up predictions: each row_index twice, negative and missing ones too.
+    rows = spark.range(80_000).selectExpr(
+        "'a' as experiment_id", "if(id < 2, null, id div 2 - 5) as row_index", "0.5D as prediction", "int(id % 2) as target"
+    )
+    rows.repartition(3).write.parquet(folder)
+    got = jobs.streaming_prediction_checks(spark, folder, state, 1).collect()
+    assert [tuple(r) for r in got] == [("a", 80_000, 40_000, 0, 0.5, 0.5, 40_000)]
+    assert 0 < jobs._latest_snapshot(spark, f"{state}/sink", "x int").count() < 10

@@ -70,3 +70,12 @@ def test_fold_average_is_order_free(spark):
     a = training.average_fold_predictions(preds, rows).orderBy("row_index").collect()
     b = training.average_fold_predictions(preds.orderBy(F.desc("prediction")), rows).orderBy("row_index").collect()
     assert a == b and abs(a[0]["prediction"] - 0.4) < 1e-12
+
+
+def test_prior_baseline_broadcasts_no_table_of_rows(spark):
+    train = spark.range(20).selectExpr("id as row_index", "id", "int(id % 2) as target")
+    folds = spark.range(20).selectExpr("id as row_index", "int(id % 5) as fold")
+    rows = training.prior_predictions(train, folds, "target")
+    assert rows.where("prediction = 0.5").count() == 20
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row_index" in plan and "BroadcastHashJoin [row_index" not in plan

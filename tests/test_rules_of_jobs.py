@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leakproof.operators import boosting
 from leakproof.operators.profile import column_moments
-from leakproof.operators.training import _stopping
 from leakproof.plans import modeling, runs
 from leakproof.sources import sinks
 from leakproof.sources.tables import read_table
@@ -34,16 +34,18 @@ def test_written_submission_has_the_template_order(spark, sf0001):
     assert [r[0] for r in runs.write_submission(spark, sf0001).select("id").collect()] == template
 
 
-def test_stopping_ignores_a_gain_after_the_patience(spark):
-    gain = {1: (0.1, 0.9), 6: (0.0, 1.0)}  # rounds that tell the classes apart, better at round 6
-    margins = [[0.5] * 6, [0.5] * 6, [0.5] * 6]
-    for k, (low, high) in gain.items():
-        margins[0][k - 1], margins[1][k - 1] = low, high
-    margins[2][5] = 0.0
-    rows = [(0, margins[0]), (1, margins[1]), (0, margins[2])]
-    frame = spark.createDataFrame(rows, "target int, _margins array<double>")
-    assert _stopping(frame, 6, 2, 6)[:2] == (1, 3)
-    assert _stopping(frame, 6, 10, 6)[:2] == (1, 6)
+def test_stopping_ignores_a_gain_after_the_patience(spark, monkeypatch):
+    gain = {1: 1.0, 6: 1.0}  # rounds that tell the classes apart; the others don't
+    monkeypatch.setattr(boosting, "_round_aucs", lambda blocks, trees, first, n: {first + i: gain.get(first + i, 0.5) for i in range(len(trees))})
+    monkeypatch.setattr(boosting, "STEP", 1)
+    rows = spark.range(40).selectExpr("id as row_index", "int(id % 2) as label", "id % 5 = 0 as held", "double(id % 7) as a")
+
+    def stopping(patience):
+        model = boosting.boost(rows, {"a": None}, boosting.Growth(depth=1), cap=6, patience=patience)
+        return model.best, len(model.trees)
+
+    assert stopping(2) == (1, 3)
+    assert stopping(10) == (1, 6)
 
 
 def test_artifacts_of_a_stopped_run_keep_their_name(spark, tmp_path):

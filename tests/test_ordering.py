@@ -4,7 +4,9 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from leakproof.operators import ordering
 from leakproof.operators.ordering import positions, prefix_sums
 
 
@@ -35,3 +37,12 @@ def test_positions_do_not_depend_on_partitioning(spark):
     a = {r["i"]: r["p"] for r in positions(df, ["k"], out="p").collect()}
     b = {r["i"]: r["p"] for r in positions(df.repartition(13), ["k"], out="p").collect()}
     assert a == b
+
+
+def test_a_task_never_holds_more_rows_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    for rows, tasks in ((1_000, 10), (5_000, 50)):
+        dealt = ordering.spread(spark.range(rows), "id")
+        assert dealt.rdd.getNumPartitions() == tasks
+        held = dealt.groupBy("_part", "id").count().groupBy(F.spark_partition_id()).count()
+        assert held.agg(F.max("count")).first()[0] < 200

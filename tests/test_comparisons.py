@@ -8,7 +8,7 @@ from compare import diff
 from pyspark.sql import functions as F
 
 from leakproof.functions.columns import MISSING_CATEGORY
-from leakproof.operators import blending, drift, duplicates, folds, metrics, profile
+from leakproof.operators import blending, drift, duplicates, folds, metrics, ordering, profile
 from leakproof.plans import audit, data, runs
 
 
@@ -109,3 +109,12 @@ def test_grouped_folds_and_id_blocks_keep_their_laws(spark):
     assert sum(sizes) == 103 and max(sizes) - min(sizes) <= groups.agg(F.max("size")).first()[0]
     blocks = sorted(folds.id_blocks(groups).collect(), key=lambda r: (r["id"], r["row_index"]))
     assert [r["fold"] for r in blocks] == [0] * 21 + [1] * 21 + [2] * 21 + [3] * 20 + [4] * 20
+
+
+def test_a_blend_of_more_rows_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    preds = spark.range(2_000).selectExpr("if(id % 2 = 0, 'a', 'b') as experiment_id", "id div 2 as row_index", "id / 2000 as prediction")
+    blended = blending.blend(preds, ["a", "b"], [])
+    assert blended.count() == 1_000 and blended.rdd.getNumPartitions() == 20
+    candidates = spark.createDataFrame([("a",), ("b",)], "experiment_id string")
+    assert blending.whole_and_valid(candidates, preds.where("row_index > 0 or experiment_id = 'a'")).collect() == [("a",)]

@@ -57,3 +57,9 @@ def test_logistic_weights_equal_a_direct_solve(rows):
         weights -= np.linalg.solve((x.T * (chance * (1 - chance))) @ x + penalty, slope)
     assert np.allclose([*model.coefficients, model.intercept], weights, atol=5e-3)
     assert abs(weights[2]) > 1
+
+
+def test_indicators_are_not_made_slot_by_slot(rows):
+    pre = fit_preprocessing(rows, ["a", "c", "flag"])
+    plan = rows.select(training.onehot_array(pre))._jdf.queryExecution().analyzed().toString()
+    assert "array_repeat" in plan and "lambda" not in plan

@@ -58,6 +58,24 @@ def test_fitted_statistics_ignore_validation_rows(spark, frames):
     assert (a.medians, a.means, a.stds, a.vocab) == (b.medians, b.means, b.stds, b.vocab)
 
 
+def test_values_are_counted_once_for_all_folds(spark, frames, monkeypatch):
+    train, _, folds = frames
+    # Made up for the test: "t" has its 21st number in fold 1 alone, so its kind differs between the fits.
+    rows = train.join(folds.select("row_index", "fold"), "row_index").withColumn(
+        "t", F.when(F.col("fold") == 0, F.lit(0)).otherwise(F.col("row_index") % 21)
+    ).where("fold < 2 or t < 20").cache()
+    direct = [features.fit_preprocessing(rows.where(F.col("fold") != f), ["a", "c", "z", "t"]) for f in range(5)]
+    assert {"t" in pre.numeric for pre in direct} == {True, False}
+    calls, count = [], features.value_counts
+    monkeypatch.setattr(features, "value_counts", lambda *args: calls.append(args) or count(*args))
+    together = features.fit_preprocessing_by_fold(rows, "fold", ["a", "c", "z", "t"])
+    assert len(calls) == 1
+    for one, other in zip(direct, together, strict=True):
+        assert (one.numeric, one.medians, one.minimums) == (other.numeric, other.medians, other.minimums)
+        assert (one.vocab, one.raw_vocab) == (other.vocab, other.raw_vocab)
+        assert one.means == pytest.approx(other.means) and one.stds == pytest.approx(other.stds)
+
+
 def test_missing_v1_rejects_name_collisions(spark):
     df = spark.createDataFrame([(1.0, 2)], "x double, missing_count int")
     with pytest.raises(ValueError):

@@ -22,6 +22,10 @@ from leakproof.operators.metrics import invalid_probability
 from leakproof.session import scratch_path
 
 
+#: Tasks that keep the leaderboard's state, which has one row per model and feature version at any scale.
+LEADERBOARD_TASKS = 4
+
+
 def _run_to_sink(stream: DataFrame, checkpoint: str, sink: str) -> str:
     """Run a complete-mode aggregate until the input is drained; keep each batch's snapshot."""
 
@@ -68,11 +72,17 @@ def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 
 def streaming_run_leaderboard(
-    spark: SparkSession, ledger_path: str, state_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, ledger_path: str, state_dir: str | None = None, files_per_batch: int = 64
 ) -> DataFrame:
-    """Rank the latest COMPLETE run per (model, feature_version) after the stream drains."""
+    """Rank the latest COMPLETE run per (model, feature_version) after the stream drains.
+
+    Every batch runs a task for each part of the state and each reports to the driver, so the stream has a
+    session of its own with few parts, whatever the caller's number of shuffle partitions.
+    """
     state_dir = (state_dir or scratch_path(spark, "leaderboard-stream")).rstrip("/")
-    rows = file_stream(spark, ledger_path, files_per_batch).where(F.col("status") == "COMPLETE")
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", str(LEADERBOARD_TASKS))
+    rows = file_stream(own, ledger_path, files_per_batch).where(F.col("status") == "COMPLETE")
     newest = rows.groupBy("model", "feature_version").agg(
         F.max(
             F.struct(

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer, whatever the batch sizes, and resume from their
 checkpoint without double counting."""
 
+import os
+
 from leakproof.operators import ledger, metrics
 from leakproof.session import scratch_path
 from leakproof.streaming import jobs
@@ -43,3 +45,14 @@ def test_prediction_checks_keep_little_state_and_count_each_row_once(spark):
     got = jobs.streaming_prediction_checks(spark, folder, state, 1).collect()
     assert [tuple(r) for r in got] == [("a", 80_000, 40_000, 0, 0.5, 0.5, 40_000)]
     assert 0 < jobs._latest_snapshot(spark, f"{state}/sink", "x int").count() < 10
+
+
+def test_leaderboard_state_has_few_parts_over_many_files(spark, sf001):
+    folder, state = scratch_path(spark, "test-ledger-files"), scratch_path(spark, "test-ledger-stream")
+    spark.read.parquet(f"{sf001}/experiment_ledger.parquet").repartition(12, "experiment_id").write.parquet(folder)
+    found = jobs.streaming_run_leaderboard(spark, folder, state).collect()
+    expected = ledger.leaderboard(ledger.latest_runs(spark.read.parquet(folder))).collect()
+    assert [r["experiment_id"] for r in found] == [r["experiment_id"] for r in expected]
+    local = state.removeprefix("file:")
+    assert len([d for d in os.listdir(f"{local}/checkpoint/state/0") if d.isdigit()]) == jobs.LEADERBOARD_TASKS
+    assert len([d for d in os.listdir(f"{local}/sink") if d.startswith("batch=")]) == 1

@@ -63,3 +63,12 @@ def test_indicators_are_not_made_slot_by_slot(rows):
     pre = fit_preprocessing(rows, ["a", "c", "flag"])
     plan = rows.select(training.onehot_array(pre))._jdf.queryExecution().analyzed().toString()
     assert "array_repeat" in plan and "lambda" not in plan
+
+
+def test_a_category_is_looked_up_once(rows):
+    pre = fit_preprocessing(rows.where("c != 'k4'"), ["a", "c", "flag"])
+    for index, vocab, unseen in ((pre.restricted_index, pre.raw_vocab, len(pre.raw_vocab["c"])), (pre.code, pre.vocab, -1)):
+        found = rows.select("c", index("c").alias("i"))
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 1
+        assert {r["i"] for r in found.where("c = 'k4'").collect()} == {unseen}
+        assert {r["i"] for r in found.where("c = 'k1'").collect()} == {vocab["c"].index("k1")}
